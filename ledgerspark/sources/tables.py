@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,6 +102,28 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("body", T.StringType(), False)),
 }
 
+SCHEMAS["purchase_returns"] = _s(("id", T.LongType(), False), ("return_no", T.StringType(), False),
+                                 ("purchase_bill_id", T.LongType(), False), ("supplier_id", T.LongType(), False),
+                                 ("return_date", T.DateType(), False), ("subtotal", MONEY, False),
+                                 ("tax_amount", MONEY, False), ("total_amount", MONEY, False),
+                                 ("remarks", T.StringType(), True), ("created_by", T.LongType(), True),
+                                 ("created_at", TS, True), ("items", T.ArrayType(RETURN_ITEM, True), False))
+SCHEMAS["supplier_ledger"] = T.StructType(
+    [T.StructField("supplier_id", T.LongType(), False) if f.name == "customer_id" else f
+     for f in SCHEMAS["customer_ledger"].fields])
+SCHEMAS["purchase_bill_items"] = _s(("id", T.LongType(), False), ("bill_id", T.LongType(), False),
+                                    ("product_id", T.LongType(), False), ("quantity", MONEY, False),
+                                    ("unit_cost", MONEY, False), ("tax_percent", PCT, False),
+                                    ("tax_amount", MONEY, False), ("line_total", MONEY, False),
+                                    ("created_at", TS, True))
+SCHEMAS["audit_logs"] = _s(("id", T.LongType(), False), ("user_id", T.LongType(), True),
+                           ("action_type", T.StringType(), False), ("module_name", T.StringType(), False),
+                           ("record_id", T.LongType(), True), ("description", T.StringType(), True),
+                           ("metadata", T.StringType(), True), ("created_at", TS, True))
+
+# Tables that posting writes but an extract may not carry; absent ones read as empty.
+OPTIONAL_TABLES = ("purchase_returns", "supplier_ledger", "purchase_bill_items", "audit_logs")
+
 SNAPSHOT_TABLES = ("customers", "suppliers", "products", "sales_invoices", "sales_invoice_items",
                    "purchase_bills", "sales_returns", "payments", "customer_ledger", "stock_movements",
                    "expenses")
@@ -168,11 +191,19 @@ class Tables:
             raise AttributeError(name)
         if name not in self._frames:
             if self.root is None:
-                self._frames[name] = self.spark.createDataFrame([], SCHEMAS[name])
+                self._frames[name] = self.empty(name)
+            elif name in OPTIONAL_TABLES:
+                try:
+                    self._frames[name] = read_table(self.spark, self.root, name, self.fmt)
+                except AnalysisException:
+                    self._frames[name] = self.empty(name)
             else:
                 self._frames[name] = read_table(self.spark, self.root, name, self.fmt)
         return self._frames[name]
 
+    def empty(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], SCHEMAS[name])
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new bundle with some tables swapped, for chaining postings."""
         merged = dict(self._frames)
