@@ -45,7 +45,7 @@ def json_integer(c: Column | str) -> Column:
 def json_date(c: Column | str) -> Column:
     """A valid ISO ``yyyy-MM-dd`` date, else null."""
     text = col_(c)
-    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_json_object(text: Column | str) -> Column:
