@@ -17,6 +17,7 @@ from ..functions.values import MONEY, json_integer, json_money, padded_number, r
 from ..functions.windows import row_numbers
 from ..sources.requests import ITEM_SCHEMA, elements, intake, usable
 from ..sources.tables import Tables
+from ..session import checkpoint_dir
 from .admission import admit_in_order
 
 INVOICE_TYPES = ("TAX", "NON_TAX")
@@ -135,3 +136,68 @@ def assign_numbers(accepted: DataFrame, existing: DataFrame, prefix: str, width:
 def assign_invoice_numbers(t: Tables, admitted: DataFrame | None = None) -> DataFrame:
     admitted = admitted if admitted is not None else admit_invoices(t)
     return assign_numbers(admitted.filter("accepted"), t.sales_invoices, "INV-", 5, "invoice_id", "invoice_no")
+
+
+def post_invoices(t: Tables) -> dict[str, DataFrame]:
+    """Price, validate, admit against stock, number and post invoice requests.
+
+    Accepted invoices are ``COMPLETED`` even when fully paid; money paid at
+    creation is the credit on the invoice's journal row and has no payment
+    row. Every line takes stock out, a repeated product on each of its lines.
+    Returns ``results`` (seq, reason, invoice_id, invoice_no, total_amount)
+    and the new or updated ``invoices``, ``items``, ``movements``,
+    ``products``, ``ledger`` and ``audit`` tables.
+    """
+    from .journals import append_ledger, append_movements, apply_stock, audit_rows, ledger_row, number_after
+    from ..functions.values import json_date
+    from ..sources.tables import SCHEMAS
+
+    checkpoint_dir(t.spark)
+    reqs = invoice_requests(t)
+    checked = validate_invoice_requests(t).checkpoint()
+    admitted = admit_invoices(t, checked)
+    numbers = assign_numbers(admitted.filter("accepted"), t.sales_invoices, "INV-", 5, "invoice_id",
+                             "invoice_no").checkpoint()
+    reason = F.coalesce(F.col("reason"), F.when(~F.col("accepted"), F.lit("insufficient_stock")))
+    results = (checked.join(admitted, "seq", "left").join(numbers, "seq", "left")
+               .select("seq", reason.alias("reason"), "invoice_id", "invoice_no", "total_amount"))
+    ok = numbers.join(reqs.select("seq", "user_id", "posted_at", "b"), "seq")
+    priced = price_lines(invoice_items(reqs), t.products).join(numbers, "seq").checkpoint()
+    sums = priced.groupBy("seq").agg(F.sum("base_amount").alias("_sub"), F.sum("tax_amount").alias("_tax"))
+    head = ok.join(sums, "seq").join(checked.select("seq", "customer_id", "discount", "paid"), "seq")
+    sub, tax = F.col("_sub").cast(MONEY), F.col("_tax").cast(MONEY)
+    disc, paid = F.coalesce("discount", F.lit(0)).cast(MONEY), F.coalesce("paid", F.lit(0)).cast(MONEY)
+    total = (sub + tax - disc).try_cast(MONEY)
+    head = head.select(
+        "seq", F.col("invoice_id").alias("id"), "invoice_no", "customer_id",
+        F.coalesce(json_date("b.invoice_date"), F.to_date("posted_at")).alias("invoice_date"),
+        F.col("b.invoice_type").alias("invoice_type"), sub.alias("subtotal"), tax.alias("tax_amount"),
+        disc.alias("discount_amount"), total.alias("total_amount"), paid.alias("paid_amount"),
+        (total - paid).try_cast(MONEY).alias("due_amount"), F.col("b.notes").alias("notes"),
+        F.lit("COMPLETED").alias("status"), F.lit(None).cast("long").alias("created_by"),
+        F.col("posted_at").alias("created_at"), F.col("posted_at").alias("updated_at"), "user_id")
+    cols = [f.name for f in SCHEMAS["sales_invoices"].fields]
+    invoices = t.sales_invoices.unionByName(head.select(*cols))
+    lines = number_after(priced.join(ok.select("seq", "posted_at"), "seq"), t.sales_invoice_items,
+                         ["seq", "line_no"]).checkpoint()
+    new_items = lines.select("id", "invoice_id", "product_id", "quantity", "unit_price", "tax_percent",
+                             "tax_amount", "line_total", F.col("posted_at").alias("created_at"))
+    items = t.sales_invoice_items.unionByName(new_items)
+    moves = lines.select("seq", "line_no", "product_id", F.lit("SALE_OUT").alias("movement_type"),
+                         F.lit("SALE_INVOICE").alias("reference_type"), F.col("invoice_id").alias("reference_id"),
+                         F.lit(0).cast(MONEY).alias("quantity_in"), F.col("quantity").alias("quantity_out"),
+                         F.concat(F.lit("Sale invoice "), F.col("invoice_no")).alias("remarks"),
+                         F.lit(None).cast("long").alias("created_by"), F.col("posted_at").alias("created_at"))
+    movements, stock = append_movements(t.stock_movements, t.products, moves)
+    entries = head.select(*ledger_row(None, "customer_id", F.col("customer_id"), F.col("invoice_date"),
+                                      "SALE_INVOICE", F.col("id"), F.col("total_amount"), F.col("paid_amount"),
+                                      F.concat(F.lit("Invoice "), F.col("invoice_no")),
+                                      F.lit(None).cast("long"), F.col("created_at")))
+    ledger = append_ledger(t.customer_ledger, entries, "customer_id")
+    audit = audit_rows(head.select(
+        "seq", "user_id", F.lit("CREATE").alias("action_type"), F.lit("SALES_INVOICE").alias("module_name"),
+        F.col("id").alias("record_id"), F.concat(F.lit("Created invoice "), F.col("invoice_no")).alias("description"),
+        F.struct("invoice_no", "customer_id", "total_amount", "paid_amount", "due_amount").alias("metadata"),
+        "created_at"))
+    return {"results": results, "invoices": invoices, "items": items, "movements": movements,
+            "products": apply_stock(t.products, stock), "ledger": ledger, "audit": audit}

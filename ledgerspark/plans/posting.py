@@ -94,3 +94,8 @@ def post_customer_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 def post_supplier_payments(spark: SparkSession, root: str) -> DataFrame:
     return payments.post_payments(load_tables(spark, root), PURCHASES)["results"]
+
+
+def post_sales_invoices(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import invoices
+    return invoices.post_invoices(load_tables(spark, root))["results"]

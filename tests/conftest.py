@@ -27,6 +27,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="ledgerspark-ckpt-")
     session = (SparkSession.builder.master("local[4]").appName("ledgerspark-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
