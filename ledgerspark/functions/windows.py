@@ -108,3 +108,27 @@ def previous_values(df: DataFrame, keys: list[str], order_col: str, values: list
     out = out.withColumn("has_prev", ~first_in_bucket | F.col("_carry_order").isNotNull())
     drop = [_B, "_lag_order", "_carry_order", *[f"_lag_{v}" for v in values], *[f"_carry_{v}" for v in values]]
     return out.drop(*drop)
+
+
+def last_before(df: DataFrame, keys: list[str], order_col: str, value_col: str, name: str,
+                buckets: int | None = None) -> DataFrame:
+    """Add ``name``: the last non-null ``value_col`` among the key's rows with a strictly smaller order.
+
+    ``order_col`` is numeric. Like the other helpers it splits each key into
+    order buckets: inside a bucket a range frame ending before the current
+    order value finds the value; the first rows of a bucket take the last
+    value of the nearest earlier bucket that has one.
+    """
+    b = with_order_bucket(df, F.col(order_col), buckets)
+    last = (b.filter(F.col(value_col).isNotNull()).groupBy(*_keys_b(keys))
+            .agg(F.max_by(value_col, order_col).alias("_bucket_last")))
+    per_key = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_B) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    # Buckets without a value still need the carry from before them.
+    all_b = b.select(*_keys_b(keys)).distinct()
+    both = all_b.join(last, _keys_b(keys), "left")
+    carry = both.select(*_keys_b(keys), F.last("_bucket_last", ignorenulls=True).over(per_key).alias("_carry"))
+    inner = Window.partitionBy(*_keys_b(keys)).orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_inner", F.last(value_col, ignorenulls=True).over(inner))
+    out = b.join(carry, _keys_b(keys), "left")
+    return out.withColumn(name, F.coalesce("_inner", "_carry")).drop(_B, "_inner", "_carry")

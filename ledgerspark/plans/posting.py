@@ -8,6 +8,7 @@ tables, journal rows and audit rows for callers that write them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import expenses, payments, stockops
 from ..operators.sides import PURCHASES, SALES
@@ -99,3 +100,32 @@ def post_supplier_payments(spark: SparkSession, root: str) -> DataFrame:
 def post_sales_invoices(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import invoices
     return invoices.post_invoices(load_tables(spark, root))["results"]
+
+
+def price_bill_requests(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import bills
+    _, priced = bills.price_bills(load_tables(spark, root))
+    return priced.select("seq", "line_no", "product_id", "quantity", "unit_cost", "tax_percent", "base_amount",
+                         "tax_amount", "line_total")
+
+
+def post_purchase_bills(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import bills
+    return bills.post_bills(load_tables(spark, root))["results"]
+
+
+def last_purchase_price(spark: SparkSession, root: str) -> DataFrame:
+    """Every product with its purchase price after the batch's accepted bills."""
+    from ..operators import bills
+    out = bills.post_bills(load_tables(spark, root))["products"]
+    return out.select(F.col("id").alias("product_id"), "purchase_price")
+
+
+def post_sales_returns(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import returns
+    return returns.post_sales_returns(load_tables(spark, root))["results"]
+
+
+def post_purchase_returns(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import returns
+    return returns.post_purchase_returns(load_tables(spark, root))["results"]
