@@ -94,3 +94,54 @@ def rollforward(t: Tables, side: Side) -> DataFrame:
                  F.coalesce(F.sum(F.coalesce("credit", F.lit(0))), F.lit(0)).cast(BALANCE).alias("credit"),
                  F.count(F.lit(1)).alias("entry_count"),
                  F.max_by("balance", _order_key()).cast(MONEY).alias("closing_balance")))
+
+
+def derived_supplier_journal(t: Tables) -> DataFrame:
+    """Rebuild the supplier journal from bills and supplier payments when no journal is stored.
+
+    Each bill debits its total and credits the money paid at creation (its paid
+    amount less later payment allocations); a cancelled bill credits its total
+    when it was cancelled (its last update); each supplier payment credits its
+    amount. Rows are numbered and balanced in posting order (bookkeeping time,
+    then kind, then id), as the posting jobs would have written them.
+    """
+    from .journals import append_ledger
+    from .reports import receipt_allocations
+
+    bills = t.purchase_bills
+    allocated = (receipt_allocations(t, "SUPPLIER_PAYMENT").groupBy(F.col("document_id").alias("id"))
+                 .agg(F.sum("allocated_amount").alias("_alloc")))
+    b = bills.join(allocated, "id", "left")
+    creation = b.select(F.col("created_at").alias("_at"), F.lit(0).alias("_kind"), "id", "supplier_id",
+                        F.col("bill_date").alias("entry_date"), F.lit("PURCHASE_BILL").alias("reference_type"),
+                        F.col("id").alias("reference_id"), F.col("total_amount").alias("debit"),
+                        (F.col("paid_amount") - F.coalesce("_alloc", F.lit(0))).try_cast(MONEY).alias("credit"),
+                        F.concat(F.lit("Purchase bill "), F.col("bill_no")).alias("remarks"), "created_by")
+    cancels = bills.filter(F.col("status") == F.lit("CANCELLED")).select(
+        F.coalesce("updated_at", "created_at").alias("_at"), F.lit(2).alias("_kind"), "id", "supplier_id",
+        F.to_date(F.coalesce("updated_at", "created_at")).alias("entry_date"),
+        F.lit("PURCHASE_BILL_CANCEL").alias("reference_type"), F.col("id").alias("reference_id"),
+        F.lit(0).cast(MONEY).alias("debit"), F.col("total_amount").alias("credit"),
+        F.concat(F.lit("Cancelled purchase bill "), F.col("bill_no")).alias("remarks"), "created_by")
+    pays = t.payments.filter(F.col("payment_type") == F.lit("SUPPLIER_PAYMENT")).select(
+        F.col("created_at").alias("_at"), F.lit(1).alias("_kind"), "id", "supplier_id",
+        F.col("payment_date").alias("entry_date"), F.lit("SUPPLIER_PAYMENT").alias("reference_type"),
+        F.col("id").alias("reference_id"), F.lit(0).cast(MONEY).alias("debit"), F.col("amount").alias("credit"),
+        F.coalesce("remarks", F.lit("Payment made to supplier")).alias("remarks"), "created_by")
+    rows = creation.unionByName(cancels).unionByName(pays)
+    rows = rows.withColumn("seq", F.unix_micros(F.col("_at").cast("timestamp"))) \
+        .withColumn("line_no", F.col("_kind") * F.lit(1 << 40) + F.col("id")) \
+        .withColumn("created_at", F.col("_at"))
+    empty = t.spark.createDataFrame([], "id long, supplier_id long, balance decimal(12,2)")
+    return append_ledger(empty, rows, "supplier_id")
+
+
+def supplier_balances(t: Tables, from_date: dt.date, to_date: dt.date) -> DataFrame:
+    """Every supplier's current balance and its statement figures for the period."""
+    from .sides import PURCHASES
+
+    journal = t.supplier_ledger
+    t2 = t.replace(supplier_ledger=derived_supplier_journal(t)) if journal.isEmpty() else t
+    bal = party_balances(t2, PURCHASES)
+    stmt = statement_summary(t2, PURCHASES, from_date, to_date)
+    return bal.join(stmt, "supplier_id")

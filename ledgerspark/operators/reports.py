@@ -309,3 +309,62 @@ def product_returns_summary(t: Tables) -> DataFrame:
     return (sold.unionByName(ret).groupBy("product_id")
             .agg(_sum0("sold_qty").alias("sold_qty"), _sum0("returned_qty").alias("returned_qty"),
                  _sum0("returned_value").alias("returned_value")))
+
+
+def _as_array(df: DataFrame, order: list[str], cols: list[str]) -> DataFrame:
+    """A small, bounded result folded into one array-of-struct row, in ``order``."""
+    keys = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    return df.agg(F.sort_array(F.collect_list(F.struct(*keys, *[F.col(c) for c in cols]))).alias("a")) \
+        .select(F.transform("a", lambda x: F.struct(*[x[c].alias(c) for c in cols])).alias("a"))
+
+
+def dashboard_analytics(t: Tables, as_of: dt.date, months: int = 6) -> DataFrame:
+    """One nested row: day totals, receivables, payables, low-stock count, both series, top five products."""
+    scalars = today_totals(t, as_of)
+    sales = _as_array(monthly_series(t, SALES, as_of, months, "yyyy-MM"), ["month_start"],
+                      ["month_start", "label", "total"]).withColumnRenamed("a", "sales_series")
+    purch = _as_array(monthly_series(t, PURCHASES, as_of, months, "yyyy-MM"), ["month_start"],
+                      ["month_start", "label", "total"]).withColumnRenamed("a", "purchase_series")
+    top = _as_array(top_products(t, 5), ["rank_no"], ["rank_no", "product_id", "product_code", "title",
+                                                      "total_sold"]).withColumnRenamed("a", "top_products")
+    return scalars.crossJoin(sales).crossJoin(purch).crossJoin(top)
+
+
+def dashboard_overview(t: Tables, as_of: dt.date, from_date: dt.date | None = None,
+                       to_date: dt.date | None = None, months: int = 6) -> DataFrame:
+    """One nested row: period totals, outstanding totals, low stock, recent documents, rankings, trend.
+
+    The period defaults to the first of the ``as_of`` month through ``as_of``.
+    The low-stock count is the length of the ten-item list, as the overview
+    shows it; :func:`low_stock_count` has the true count.
+    """
+    from .registers import recent_documents, recent_payments
+
+    from_date = from_date or dt.date(as_of.year, as_of.month, 1)
+    to_date = to_date or as_of
+    period = period_totals(t, from_date, to_date).select(F.struct("*").alias("period"))
+    outstanding = outstanding_totals(t).agg(
+        F.max(F.when(F.col("side") == "sales", F.struct("open_due", "open_count"))).alias("receivable"),
+        F.max(F.when(F.col("side") == "purchases", F.struct("open_due", "open_count"))).alias("payable"))
+    low = _as_array(low_stock(t, 10), ["rank_no"], ["rank_no", "id", "product_code", "title", "current_stock",
+                                                    "min_stock_alert"]).withColumnRenamed("a", "low_stock")
+    low = low.withColumn("low_stock_count", F.size("low_stock").cast("long"))
+    rs = _as_array(recent_documents(t, SALES, 8), ["id"], ["id", "invoice_no", "invoice_date", "total_amount",
+                                                           "status", "customer_name"]).withColumnRenamed("a", "recent_sales")
+    rp = _as_array(recent_documents(t, PURCHASES, 8), ["id"], ["id", "bill_no", "bill_date", "total_amount",
+                                                               "status", "supplier_name"]) \
+        .withColumnRenamed("a", "recent_purchases")
+    pay = _as_array(recent_payments(t, 8), ["id"], ["id", "payment_type", "payment_date", "amount",
+                                                    "customer_name", "supplier_name"]) \
+        .withColumnRenamed("a", "recent_payments")
+    tc = _as_array(top_customers(t, from_date, to_date, 5), ["rank_no"],
+                   ["rank_no", "customer_id", "customer_name", "total_sales", "invoice_count"]) \
+        .withColumnRenamed("a", "top_customers")
+    tp = _as_array(top_products_period(t, from_date, to_date, 5), ["rank_no"],
+                   ["rank_no", "product_id", "title", "total_qty", "total_revenue"]).withColumnRenamed("a", "top_products")
+    trend = _as_array(monthly_trend(t, as_of, months), ["month_start"], ["month_start", "label", "sales", "purchases"]) \
+        .withColumnRenamed("a", "monthly_trend")
+    row = period
+    for part in (outstanding, low, rs, rp, pay, tc, tp, trend):
+        row = row.crossJoin(part)
+    return row

@@ -288,3 +288,8 @@ SELECT customer_id, CAST(date_trunc('month', entry_date) AS DATE) month_start,
        CAST(coalesce(sum(coalesce(credit, 0)), 0) AS DECIMAL(22,2)) credit, count(*) entry_count,
        CAST(arg_max(balance, (entry_date, id)) AS DECIMAL(12,2)) closing_balance
 FROM customer_ledger GROUP BY 1, 2"""
+
+
+def supplier_balances(spark: SparkSession, root: str, from_date: dt.date = PERIOD_FROM,
+                      to_date: dt.date = PERIOD_TO) -> DataFrame:
+    return ledger.supplier_balances(load_tables(spark, root), from_date, to_date)

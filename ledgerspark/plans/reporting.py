@@ -332,3 +332,11 @@ SELECT product_id, CAST(coalesce(sum(sq), 0) AS DECIMAL(22,2)) sold_qty,
        CAST(coalesce(sum(rq), 0) AS DECIMAL(22,2)) returned_qty,
        CAST(coalesce(sum(rv), 0) AS DECIMAL(22,2)) returned_value
 FROM x GROUP BY 1"""
+
+
+def dashboard_analytics(spark: SparkSession, root: str, as_of: dt.date = SERIES_AS_OF) -> DataFrame:
+    return reports.dashboard_analytics(load_tables(spark, root), as_of)
+
+
+def dashboard_overview(spark: SparkSession, root: str, as_of: dt.date = SERIES_AS_OF) -> DataFrame:
+    return reports.dashboard_overview(load_tables(spark, root), as_of)
