@@ -27,22 +27,27 @@ executor only repeats one round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import BALANCE
 from ..functions.windows import running_sums
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, materialize
 from ..sources.tables import union_all
 
 ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 
+log = logging.getLogger(__name__)
+
 
 class AdmissionDidNotConverge(RuntimeError):
     pass
 
 
-def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500) -> DataFrame:
+def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500,
+                   parents: DataFrame | None = None) -> DataFrame:
     """Decide every request of ``deltas`` exactly as one-by-one posting in ``seq`` order would.
 
     ``deltas``: ``seq`` (unique per request), ``resource`` (long), ``delta``
@@ -53,6 +58,11 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500)
 
     ``opening``: ``resource``, ``balance``; missing resources start at 0.
 
+    ``parents`` (optional): ``seq``, ``parent_seq`` for requests that act on a
+    document created by an earlier request of the same batch. Such a request
+    stays undecided while its parent is, and is rejected when its parent is
+    rejected or takes no part in the admission.
+
     Returns one row per ``(seq, resource)``: ``seq``, ``resource``, ``delta``,
     ``guarded``, ``accepted``, and ``balance_before``: the exact balance the
     request saw (opening plus all earlier accepted deltas).
@@ -63,31 +73,47 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500)
             .agg(F.sum("delta").cast(BALANCE).alias("delta"), F.max(F.col("guarded").cast("int")).alias("_g"))
             .withColumn("guarded", F.col("_g") == 1).drop("_g"))
     has_guard = work.groupBy("seq").agg(F.max(F.col("guarded").cast("int")).alias("_any_g"))
-    work = (work.join(has_guard, "seq")
-            .withColumn("state", F.when(F.col("_any_g") == 1, F.lit(UNDECIDED)).otherwise(F.lit(ACCEPTED)))
-            .drop("_any_g"))
-    all_rows = work.select("seq", "resource", "delta", "guarded").checkpoint(eager=True)
-    work = work.checkpoint(eager=True)
+    work = work.join(has_guard, "seq")
+    if parents is not None:
+        work = work.join(parents.select("seq", F.lit(True).alias("_child")).distinct(), "seq", "left")
+    else:
+        work = work.withColumn("_child", F.lit(None).cast("boolean"))
+    work = (work.withColumn("state", F.when((F.col("_any_g") == 1) | F.col("_child").isNotNull(), F.lit(UNDECIDED))
+                            .otherwise(F.lit(ACCEPTED)))
+            .drop("_any_g", "_child"))
+    all_rows = work.select("seq", "resource", "delta", "guarded").transform(materialize)
+    if parents is not None:
+        parents = parents.select("seq", "parent_seq").distinct().transform(materialize)
+        work = work.join(parents, "seq", "left")
+    else:
+        work = work.withColumn("parent_seq", F.lit(None).cast("long"))
+    work = work.transform(materialize)
+    states = work.select("seq", "state").distinct().transform(materialize)
     open_bal = opening.select("resource", F.col("balance").cast(BALANCE).alias("open"))
-    open_bal = open_bal.checkpoint(eager=True)
+    open_bal = open_bal.transform(materialize)
     decided: list[DataFrame] = []
 
-    for _ in range(max_rounds):
-        stats = work.agg(F.min(F.when(F.col("state") == UNDECIDED, F.col("seq"))).alias("m")).first()
+    for round_no in range(max_rounds):
+        stats = work.agg(F.min(F.when(F.col("state") == UNDECIDED, F.col("seq"))).alias("m"),
+                         F.count(F.when(F.col("state") == UNDECIDED, 1)).alias("n")).first()
         first_open = stats["m"]
+        log.info("admission round %d: %d undecided rows, earliest seq %s", round_no, stats["n"], first_open)
         if first_open is None:
             decided.append(work.select("seq", "state"))
             break
         done = work.filter(F.col("seq") < F.lit(first_open))
-        decided.append(done.select("seq", "state").checkpoint(eager=True))
+        decided.append(done.select("seq", "state").transform(materialize))
         folded = (done.filter(F.col("state") == ACCEPTED).groupBy("resource")
                   .agg(F.sum("delta").alias("_moved")))
         open_bal = (open_bal.join(folded, "resource", "full")
                     .select("resource", (F.coalesce("open", F.lit(0)) + F.coalesce("_moved", F.lit(0)))
                             .cast(BALANCE).alias("open"))
-                    .checkpoint(eager=True))
+                    .transform(materialize))
         work = work.filter(F.col("seq") >= F.lit(first_open))
-        work = _one_round(work, open_bal).checkpoint(eager=True)
+        work = _one_round(work, open_bal, states).transform(materialize)
+        if parents is not None:
+            states = (states.join(work.select("seq", F.col("state").alias("_now")).distinct(), "seq", "left")
+                      .select("seq", F.coalesce("_now", "state").alias("state")).transform(materialize))
     else:
         raise AdmissionDidNotConverge(f"admission still undecided after {max_rounds} rounds")
 
@@ -96,7 +122,7 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500)
     return _exact_before(result, opening)
 
 
-def _one_round(work: DataFrame, open_bal: DataFrame) -> DataFrame:
+def _one_round(work: DataFrame, open_bal: DataFrame, states: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(BALANCE)
     st, d = F.col("state"), F.col("delta")
     values = {"acc": F.when(st == ACCEPTED, d).otherwise(zero),
@@ -112,6 +138,12 @@ def _one_round(work: DataFrame, open_bal: DataFrame) -> DataFrame:
                .agg(F.min(F.col("_ok").cast("int")).alias("_all_ok"), F.max(F.col("_fail").cast("int")).alias("_any_fail"))
                .select("seq", F.when(F.col("_all_ok") == 1, F.lit(ACCEPTED))
                        .when(F.col("_any_fail") == 1, F.lit(REJECTED)).alias("_new")))
+    parent_state = states.select(F.col("seq").alias("parent_seq"), F.col("state").alias("_ps"))
+    verdict = (verdict.join(work.select("seq", "parent_seq").distinct(), "seq")
+               .join(parent_state, "parent_seq", "left")
+               .select("seq", F.when(F.col("parent_seq").isNull(), F.col("_new"))
+                       .when(F.col("_ps").isNull() | (F.col("_ps") == REJECTED), F.lit(REJECTED))
+                       .when(F.col("_ps") == ACCEPTED, F.col("_new")).alias("_new")))
     return (work.join(verdict, "seq", "left")
             .withColumn("state", F.coalesce(F.col("_new"), F.col("state"))).drop("_new"))
 

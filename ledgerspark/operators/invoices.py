@@ -17,7 +17,7 @@ from ..functions.values import MONEY, json_integer, json_money, padded_number, r
 from ..functions.windows import row_numbers
 from ..sources.requests import ITEM_SCHEMA, elements, intake, usable
 from ..sources.tables import Tables
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, materialize
 from .admission import admit_in_order
 
 INVOICE_TYPES = ("TAX", "NON_TAX")
@@ -154,15 +154,15 @@ def post_invoices(t: Tables) -> dict[str, DataFrame]:
 
     checkpoint_dir(t.spark)
     reqs = invoice_requests(t)
-    checked = validate_invoice_requests(t).checkpoint()
+    checked = validate_invoice_requests(t).transform(materialize)
     admitted = admit_invoices(t, checked)
     numbers = assign_numbers(admitted.filter("accepted"), t.sales_invoices, "INV-", 5, "invoice_id",
-                             "invoice_no").checkpoint()
+                             "invoice_no").transform(materialize)
     reason = F.coalesce(F.col("reason"), F.when(~F.col("accepted"), F.lit("insufficient_stock")))
     results = (checked.join(admitted, "seq", "left").join(numbers, "seq", "left")
                .select("seq", reason.alias("reason"), "invoice_id", "invoice_no", "total_amount"))
     ok = numbers.join(reqs.select("seq", "user_id", "posted_at", "b"), "seq")
-    priced = price_lines(invoice_items(reqs), t.products).join(numbers, "seq").checkpoint()
+    priced = price_lines(invoice_items(reqs), t.products).join(numbers, "seq").transform(materialize)
     sums = priced.groupBy("seq").agg(F.sum("base_amount").alias("_sub"), F.sum("tax_amount").alias("_tax"))
     head = ok.join(sums, "seq").join(checked.select("seq", "customer_id", "discount", "paid"), "seq")
     sub, tax = F.col("_sub").cast(MONEY), F.col("_tax").cast(MONEY)
@@ -179,7 +179,7 @@ def post_invoices(t: Tables) -> dict[str, DataFrame]:
     cols = [f.name for f in SCHEMAS["sales_invoices"].fields]
     invoices = t.sales_invoices.unionByName(head.select(*cols))
     lines = number_after(priced.join(ok.select("seq", "posted_at"), "seq"), t.sales_invoice_items,
-                         ["seq", "line_no"]).checkpoint()
+                         ["seq", "line_no"]).transform(materialize)
     new_items = lines.select("id", "invoice_id", "product_id", "quantity", "unit_price", "tax_percent",
                              "tax_amount", "line_total", F.col("posted_at").alias("created_at"))
     items = t.sales_invoice_items.unionByName(new_items)

@@ -129,3 +129,26 @@ def post_sales_returns(spark: SparkSession, root: str) -> DataFrame:
 def post_purchase_returns(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import returns
     return returns.post_purchase_returns(load_tables(spark, root))["results"]
+
+
+def post_request_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Post the whole request batch in seq order; returns one outcome row per request."""
+    from ..operators import batch
+    return batch.post_batch(load_tables(spark, root))["results"]
+
+
+def audit_events(spark: SparkSession, root: str) -> DataFrame:
+    """The audit rows the batch posting writes, one per accepted posting event."""
+    from ..operators import batch
+    return batch.post_batch(load_tables(spark, root))["audit"]
+
+
+def audit_trail(spark: SparkSession, root: str, limit: int = 500, users: DataFrame | None = None) -> DataFrame:
+    """The newest audit rows with the acting user's name (null when no user table is given)."""
+    from ..operators import batch
+    audit = batch.post_batch(load_tables(spark, root))["audit"]
+    top = audit.orderBy(F.col("created_at").desc(), F.col("id").desc()).limit(limit)
+    if users is None:
+        return top.withColumn("username", F.lit(None).cast("string")).withColumn("full_name",
+                                                                                 F.lit(None).cast("string"))
+    return top.join(users.select(F.col("id").alias("user_id"), "username", "full_name"), "user_id", "left")
