@@ -71,7 +71,7 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500,
     checkpoint_dir(spark)
     work = (deltas.groupBy("seq", "resource")
             .agg(F.sum("delta").cast(BALANCE).alias("delta"), F.max(F.col("guarded").cast("int")).alias("_g"))
-            .withColumn("guarded", F.col("_g") == 1).drop("_g"))
+            .withColumn("guarded", F.col("_g") == 1).drop("_g")).transform(materialize)
     has_guard = work.groupBy("seq").agg(F.max(F.col("guarded").cast("int")).alias("_any_g"))
     work = work.join(has_guard, "seq")
     if parents is not None:
@@ -81,13 +81,13 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500,
     work = (work.withColumn("state", F.when((F.col("_any_g") == 1) | F.col("_child").isNotNull(), F.lit(UNDECIDED))
                             .otherwise(F.lit(ACCEPTED)))
             .drop("_any_g", "_child"))
-    all_rows = work.select("seq", "resource", "delta", "guarded").transform(materialize)
     if parents is not None:
         parents = parents.select("seq", "parent_seq").distinct().transform(materialize)
         work = work.join(parents, "seq", "left")
     else:
         work = work.withColumn("parent_seq", F.lit(None).cast("long"))
     work = work.transform(materialize)
+    all_rows = work.select("seq", "resource", "delta", "guarded")
     states = work.select("seq", "state").distinct().transform(materialize)
     open_bal = opening.select("resource", F.col("balance").cast(BALANCE).alias("open"))
     open_bal = open_bal.transform(materialize)
@@ -102,7 +102,7 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500,
             decided.append(work.select("seq", "state"))
             break
         done = work.filter(F.col("seq") < F.lit(first_open))
-        decided.append(done.select("seq", "state").transform(materialize))
+        decided.append(done.select("seq", "state"))
         folded = (done.filter(F.col("state") == ACCEPTED).groupBy("resource")
                   .agg(F.sum("delta").alias("_moved")))
         open_bal = (open_bal.join(folded, "resource", "full")
