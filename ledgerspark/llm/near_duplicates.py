@@ -5,10 +5,11 @@ their shingle sets as distance. Almost all texts are as far apart as can be, so
 regions around single documents would hold everything. Regions are therefore
 first laid out by minima of many hash functions: documents that share a few
 minima share a region, and every linked pair shares at least one. Inside a
-region the smallest id is the pivot. Each document is measured against its
-nearest pivot, and documents linked to one pivot are settled. Only what is left
-is joined further: pairs across groups whose sketches are near enough, regions
-with too many of those being divided again. Each link is confirmed on the texts.
+region the smallest id is the pivot. Each document is measured against the
+nearest of its pivots and of its neighbours in the regions, and documents linked
+to one another are settled as a group. Only what is left is joined further:
+pairs across groups whose sketches are near enough, regions with too many of
+those being divided again. Each link is confirmed on the texts.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.texts import SLICE_ROWS, SPACE, WordHasher, map_texts, mix, read_documents, windows, workers_find_package
@@ -29,8 +30,14 @@ from ledgerspark.session import materialize
 REGIONS, MINIMA = 64, 5
 _FUNCTIONS = REGIONS * MINIMA
 
+#: Parts that shingles are dealt to; a sketch tells whether their number in each is odd.
+PARITIES = 1024
+
 #: Pairs across groups beyond which a region is divided again.
-REGION_PAIRS = 200_000
+REGION_PAIRS = 5_000_000
+
+#: Documents of a region that are put in one row to find neighbours.
+ROW = 1000
 
 _LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
 
@@ -63,23 +70,36 @@ class Sketcher:
         keys = self.region
         for column in scrambled.reshape(REGIONS, MINIMA).T:
             keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
-        bits = np.packbits((scrambled & np.uint64(1)).astype(np.uint8)).view("<i8")
+        odd = np.bincount((found % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+        bits = np.packbits(np.concatenate([scrambled & np.uint64(1), odd.astype(np.uint64)]).astype(np.uint8)).view("<i8")
         prints = [int(mix(found + np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2)]
         return len(found), *prints, bits.tolist(), keys.view(np.int64).tolist()
 
 
-def _apart(a: str, b: str) -> Column:
-    """Differing bits of two sketches; half of the share of minima that differ."""
+def _differing(a: str, b: str, first: int, bits: int) -> Column:
+    """Number of differing bits of two sketches, from 64-bit word ``first`` on."""
     return reduce(lambda x, y: x + y, (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))))
-                                       for i in range(_FUNCTIONS // 64)))
+                                       for i in range(first, first + bits // 64)))
+
+
+def _apart(a: str, b: str) -> Column:
+    """Minima whose last bit differs: half of the share of minima that differ."""
+    return _differing(a, b, 0, _FUNCTIONS)
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sizes allow a link and sketches don't rule it out, by eight standard deviations."""
+    """Whether two sets may be linked.
+
+    Sizes and parities never rule out a link: the shingles that only one set has
+    are at least as many as the differing parities. Minima, which tell more of
+    long texts, rule out what is eight standard deviations off.
+    """
     differ = (1 - percent / 100) / 2
     bound = int(_FUNCTIONS * differ + 8 * (_FUNCTIONS * differ * (1 - differ)) ** 0.5)
     low, high = F.least("n", "n2"), F.greatest("n", "n2")
-    return (100 * low >= percent * high) & (_apart("bits", "bits2") <= bound)
+    parities = _differing("bits", "bits2", _FUNCTIONS // 64, PARITIES)
+    return ((100 * low >= percent * high) & ((100 + percent) * parities <= (100 - percent) * (low + high))
+            & (_apart("bits", "bits2") <= bound))
 
 
 def connect(edges: DataFrame) -> DataFrame:
@@ -130,6 +150,46 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
         run, f"a {kind}, b {kind}")
 
 
+def _neighbours(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each document with the pivot, and with one neighbour, in each of its regions: ``a``, ``b``, ``apart``.
+
+    The rows that neighbours come from are in another random order in each region, so they tie a large group together.
+    """
+    row = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("n") / ROW))
+    beside = F.lag("id").over(Window.partitionBy("key", row).orderBy(F.xxhash64("key", "id"), "id"))
+    pairs = members.withColumn("beside", beside).select("id", F.explode(F.array("pivot", "beside")).alias("other")).where("id != other").select(
+        F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+    point = sets.select("id", "n", "bits")
+    return pairs.join(point.withColumnRenamed("id", "a"), "a").join(
+        point.select(F.col("id").alias("b"), F.col("n").alias("n2"), F.col("bits").alias("bits2")), "b").where(
+        _may_link(percent)).select("a", "b", _apart("bits", "bits2").alias("apart"))
+
+
+def _settle(pairs: DataFrame, links: DataFrame | None, texts: DataFrame, size: int,
+            percent: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """Links and groups after all ``pairs`` across groups are confirmed or not.
+
+    The nearest are tried first, as one link between two groups is enough.
+    """
+    left, tries, groups = materialize(pairs), 2, None
+    while not left.isEmpty():
+        nearest = F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))
+        chosen = materialize(left.withColumn("i", nearest).where(F.col("i") <= tries).select("a", "b"))
+        found = _confirm(chosen, texts, size, percent)
+        links = materialize(found if links is None else links.unionByName(found))
+        groups = connect(links)
+        left = materialize(_crossing(left.join(chosen, ["a", "b"], "left_anti"), groups))
+        tries *= 8
+    return links, groups
+
+
+def _crossing(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those ``pairs`` whose documents are in different groups."""
+    one, other = (groups.select(F.col("id").alias(k), F.col("component").alias(f"group_{k}")) for k in "ab")
+    return pairs.join(one, "a", "left").join(other, "b", "left").where(
+        F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b", "apart")
+
+
 def _across(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that share a region and may be linked: ``a``, ``b``, ``apart``."""
     spark = members.sparkSession
@@ -177,34 +237,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        .dropDuplicates(["id"]))
 
     regions = sets.select("id", F.explode("regions").alias("key"))
-    pivots = regions.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last")
-    members = materialize(regions.join(pivots.select("key", "pivot"), "key"))
-    point = sets.select("id", "n", "bits")
-    near = (members.where("id != pivot").select("id", "pivot").distinct().join(point, "id")
-            .join(point.select(F.col("id").alias("pivot"), F.col("n").alias("n2"), F.col("bits").alias("bits2")), "pivot")
-            .where(_may_link(percent)))
-    nearest = materialize(near.groupBy("id").agg(F.min(F.struct(_apart("bits", "bits2").alias("apart"), "pivot")).alias("p"))
-                          .select(F.col("id").alias("a"), F.col("p.pivot").alias("b")))
+    pivots = regions.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    members = materialize(regions.join(pivots, "key"))
     texts = materialize(narrow.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    links = materialize(_confirm(nearest, texts, size, percent))
-    groups = connect(links)
-
-    # What is left are pairs across groups. The nearest are tried first, as one link between two groups is enough.
-    left = materialize(_across(members.select("key", "id"), sets, groups, percent)
-                       .join(nearest, ["a", "b"], "left_anti"))
-    for tries in (2, 16, None):
-        if left.isEmpty():
-            break
-        chosen = left if tries is None else left.groupBy("a").agg(
-            F.slice(F.array_sort(F.collect_list(F.struct("apart", "b"))), 1, tries).alias("b")).select(
-            "a", F.explode("b.b").alias("b"))
-        chosen = materialize(chosen.select("a", "b"))
-        links = materialize(links.unionByName(_confirm(chosen, texts, size, percent)))
-        groups = connect(links)
-        other = groups.select(F.col("id").alias("b"), F.col("component").alias("component2"))
-        left = materialize(left.join(chosen, ["a", "b"], "left_anti").join(groups.withColumnRenamed("id", "a"), "a", "left")
-                           .join(other, "b", "left").where(F.coalesce("component", "a") != F.coalesce("component2", "b"))
-                           .select("a", "b", "apart"))
+    links, groups = _settle(_neighbours(members, sets, percent), None, texts, size, percent)
+    if groups is not None:
+        rest = _across(members.select("key", "id"), sets, groups, percent)
+        groups = _settle(rest, links, texts, size, percent)[1] or groups
+    else:
+        groups = points.select("id", F.col("id").alias("component"))
 
     named = points.join(groups, "id", "left").select(*prints, F.coalesce("component", "id").alias("component"))
     return sketches.select("id", "n", *prints).join(named, prints, "left").select(
