@@ -104,17 +104,18 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     gone = repeated_lines(docs, id_col, text_col, min_words, window)
     # Number the lines that have a word; blank ones belong to none and stay.
-    lines = F.split(F.col(text_col), "\n")
+    text = F.col(f"docs.`{text_col}`")
+    lines = F.split(text, "\n")
     word = lambda x: x.rlike(r"[^\x09-\x0D\x20]")
     numbered = F.aggregate(
         lines, F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("kept")),
         lambda a, x: F.struct((a["n"] + word(x).cast("int")).alias("n"),
-                              F.when(word(x) & F.array_contains(F.col("gone"), a["n"]), a["kept"])
+                              F.when(word(x) & F.array_contains(F.col("gone.gone"), a["n"]), a["kept"])
                               .otherwise(F.array_append(a["kept"], x)).alias("kept")))["kept"]
-    kept = F.when(F.col("gone").isNull(), F.col(text_col)).otherwise(F.array_join(numbered, "\n"))
+    kept = F.when(F.col("gone.gone").isNull(), text).otherwise(F.array_join(numbered, "\n"))
     source = docs.alias("docs")
-    both = source.join(gone, F.col(f"docs.{id_col}").eqNullSafe(F.col("id"))
-                       & (F.xxhash64(f"docs.{id_col}", f"docs.{text_col}") == F.col("copy")), "left")
+    both = source.join(gone.alias("gone"), F.col(f"docs.`{id_col}`").eqNullSafe(F.col("gone.id"))
+                       & (F.xxhash64(f"docs.`{id_col}`", text) == F.col("gone.copy")), "left")
     return both.select(*(kept.alias(c) if c == text_col else F.col(f"docs.`{c}`") for c in docs.columns))
 
 
