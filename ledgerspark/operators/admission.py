@@ -28,6 +28,7 @@ executor only repeats one round.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +43,7 @@ ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 log = logging.getLogger(__name__)
 
 
-class AdmissionDidNotConverge(RuntimeError):
-    pass
-
-
-def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500,
+def admit_in_order(deltas: DataFrame, opening: DataFrame,
                    parents: DataFrame | None = None) -> DataFrame:
     """Decide every request of ``deltas`` exactly as one-by-one posting in ``seq`` order would.
 
@@ -61,7 +58,8 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500,
     ``parents`` (optional): ``seq``, ``parent_seq`` for requests that act on a
     document created by an earlier request of the same batch. Such a request
     stays undecided while its parent is, and is rejected when its parent is
-    rejected or takes no part in the admission.
+    rejected, takes no part in the admission or is not earlier. Each round
+    therefore decides at least the earliest open request.
 
     Returns one row per ``(seq, resource)``: ``seq``, ``resource``, ``delta``,
     ``guarded``, ``accepted``, and ``balance_before``: the exact balance the
@@ -93,7 +91,7 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500,
     open_bal = open_bal.transform(materialize)
     decided: list[DataFrame] = []
 
-    for round_no in range(max_rounds):
+    for round_no in count(1):
         stats = work.agg(F.min(F.when(F.col("state") == UNDECIDED, F.col("seq"))).alias("m"),
                          F.count(F.when(F.col("state") == UNDECIDED, 1)).alias("n")).first()
         first_open = stats["m"]
@@ -114,8 +112,6 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame, max_rounds: int = 500,
         if parents is not None:
             states = (states.join(work.select("seq", F.col("state").alias("_now")).distinct(), "seq", "left")
                       .select("seq", F.coalesce("_now", "state").alias("state")).transform(materialize))
-    else:
-        raise AdmissionDidNotConverge(f"admission still undecided after {max_rounds} rounds")
 
     states = union_all(decided).distinct()
     result = all_rows.join(states, "seq").withColumn("accepted", F.col("state") == ACCEPTED).drop("state")
@@ -142,6 +138,7 @@ def _one_round(work: DataFrame, open_bal: DataFrame, states: DataFrame) -> DataF
     verdict = (verdict.join(work.select("seq", "parent_seq").distinct(), "seq")
                .join(parent_state, "parent_seq", "left")
                .select("seq", F.when(F.col("parent_seq").isNull(), F.col("_new"))
+                      .when(F.col("parent_seq") >= F.col("seq"), F.lit(REJECTED))
                        .when(F.col("_ps").isNull() | (F.col("_ps") == REJECTED), F.lit(REJECTED))
                        .when(F.col("_ps") == ACCEPTED, F.col("_new")).alias("_new")))
     return (work.join(verdict, "seq", "left")

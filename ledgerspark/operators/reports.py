@@ -364,6 +364,7 @@ def dashboard_overview(t: Tables, as_of: dt.date, from_date: dt.date | None = No
                    ["rank_no", "product_id", "title", "total_qty", "total_revenue"]).withColumnRenamed("a", "top_products")
     trend = _as_array(monthly_trend(t, as_of, months), ["month_start"], ["month_start", "label", "sales", "purchases"]) \
         .withColumnRenamed("a", "monthly_trend")
+    rs, rp, pay = (part.select(F.reverse(part.columns[0]).alias(part.columns[0])) for part in (rs, rp, pay))
     row = period
     for part in (outstanding, low, rs, rp, pay, tc, tp, trend):
         row = row.crossJoin(part)

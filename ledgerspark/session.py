@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +34,11 @@ def build_session(master: str | None = None, app_name: str = "ledgerspark",
     return builder.getOrCreate()
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path, and not for any other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 

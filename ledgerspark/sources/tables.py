@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerspark.session import is_missing
+
 MONEY = T.DecimalType(12, 2)
 PCT = T.DecimalType(5, 2)
 BALANCE = T.DecimalType(22, 2)
@@ -195,7 +197,9 @@ class Tables:
             elif name in OPTIONAL_TABLES:
                 try:
                     self._frames[name] = read_table(self.spark, self.root, name, self.fmt)
-                except AnalysisException:
+                except AnalysisException as error:
+                    if not is_missing(error):
+                        raise
                     self._frames[name] = self.empty(name)
             else:
                 self._frames[name] = read_table(self.spark, self.root, name, self.fmt)

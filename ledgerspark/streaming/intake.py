@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, is_missing
 from ..sources.requests import classify, intake_summary
 from ..sources.tables import SCHEMAS
 
@@ -48,7 +48,9 @@ class IntakeStateStore:
         """Batch ids whose state version is complete (their marker exists)."""
         try:
             markers = self.spark.read.parquet(f"{self.root}/_done")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return []
         return sorted(r["batch"] for r in markers.select("batch").distinct().collect())
 
@@ -81,8 +83,7 @@ def run_intake_stream(spark: SparkSession, source_dir: str, state_root: str, che
     """
     store = IntakeStateStore(spark, state_root)
     stream = (spark.readStream.format("parquet").schema(SCHEMAS["posting_requests"])
-              .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", max_files_per_trigger)
-              .load(source_dir))
+              .option("maxFilesPerTrigger", max_files_per_trigger).load(posixpath.join(source_dir, file_glob)))
     query = (stream.writeStream.foreachBatch(lambda df, bid: store.apply(df, bid))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

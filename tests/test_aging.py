@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same, data_dir, duck, frame
+from comparison import assert_same, data_dir, duck, frame
 from ledgerspark.operators import aging
 from ledgerspark.operators.sides import SALES
 from ledgerspark.plans import reporting

@@ -4,7 +4,7 @@ import decimal
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from comparison import assert_same, data_dir, duck
 from ledgerspark.plans import intake
 
 CASES = [

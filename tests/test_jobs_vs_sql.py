@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from comparison import assert_same, data_dir, duck
 from ledgerspark.plans import auditing, listing, reporting
 
 CASES = [

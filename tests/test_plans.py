@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from comparison import data_dir
 from ledgerspark.plans import auditing, listing, reporting
 
 

@@ -4,7 +4,7 @@ import decimal
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from comparison import assert_same, data_dir, duck
 from ledgerspark.operators.expenses import PAYMENT_METHODS
 from ledgerspark.plans import posting
 from ledgerspark.plans.intake import _REQ, _int, _num

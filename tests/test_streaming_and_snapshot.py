@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from conftest import data_dir, rows_of
+from comparison import data_dir, rows_of
 from ledgerspark.plans.intake import request_intake
 from ledgerspark.sources.snapshot import ingest_snapshot, read_snapshot
 from ledgerspark.sources.tables import SNAPSHOT_TABLES, load_tables
@@ -50,3 +50,14 @@ def test_snapshot_ingest_round_trip_and_rerun(spark):
     snap = read_snapshot(spark, work, "month-end")
     for name in SNAPSHOT_TABLES:
         assert rows_of(getattr(snap, name)) == rows_of(getattr(t, name)), name
+
+
+def test_intake_stream_reads_a_folder_of_part_files(spark, tmp_path):
+    from ledgerspark.plans.intake import request_intake
+    from ledgerspark.streaming.intake import run_intake_stream
+
+    root = data_dir("sf0.001")
+    spark.read.parquet(f"{root}/posting_requests.parquet").repartition(3).write.parquet(
+        str(tmp_path / "in" / "posting_requests.parquet"))
+    got = run_intake_stream(spark, str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    assert rows_of(got) == rows_of(request_intake(spark, root))
