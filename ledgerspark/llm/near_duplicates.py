@@ -165,22 +165,24 @@ def _neighbours(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         _may_link(percent)).select("a", "b", _apart("bits", "bits2").alias("apart"))
 
 
-def _settle(pairs: DataFrame, links: DataFrame | None, texts: DataFrame, size: int,
-            percent: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """Links and groups after all ``pairs`` across groups are confirmed or not.
+def _settle(pairs: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``groups`` after all ``pairs`` across them are confirmed or not.
 
-    The nearest are tried first, as one link between two groups is enough.
+    The nearest are tried first, as one link between two groups is enough. New
+    links join the groups known so far, so earlier links are not followed again.
     """
-    left, tries, groups = materialize(pairs), 2, None
+    left, tries = materialize(pairs), 2
     while not left.isEmpty():
         nearest = F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))
-        chosen = materialize(left.withColumn("i", nearest).where(F.col("i") <= tries).select("a", "b"))
-        found = _confirm(chosen, texts, size, percent)
-        links = materialize(found if links is None else links.unionByName(found))
-        groups = connect(links)
-        left = materialize(_crossing(left.join(chosen, ["a", "b"], "left_anti"), groups))
+        ranked = materialize(left.withColumn("i", nearest))
+        found = materialize(_confirm(ranked.where(F.col("i") <= tries).select("a", "b"), texts, size, percent))
+        left = ranked.where(F.col("i") > tries).drop("i")
+        if not found.isEmpty():
+            groups = connect(found.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+            left = _crossing(left, groups)
+        left = materialize(left)
         tries *= 8
-    return links, groups
+    return groups
 
 
 def _crossing(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -240,12 +242,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pivots = regions.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = materialize(regions.join(pivots, "key"))
     texts = materialize(narrow.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    links, groups = _settle(_neighbours(members, sets, percent), None, texts, size, percent)
-    if groups is not None:
-        rest = _across(members.select("key", "id"), sets, groups, percent)
-        groups = _settle(rest, links, texts, size, percent)[1] or groups
-    else:
-        groups = points.select("id", F.col("id").alias("component"))
+    groups = _settle(_neighbours(members, sets, percent), points.select("id", F.col("id").alias("component")), texts, size,
+                     percent)
+    groups = _settle(_across(members.select("key", "id"), sets, groups, percent), groups, texts, size, percent)
 
     named = points.join(groups, "id", "left").select(*prints, F.coalesce("component", "id").alias("component"))
     return sketches.select("id", "n", *prints).join(named, prints, "left").select(
