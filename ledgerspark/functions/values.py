@@ -49,8 +49,16 @@ def json_date(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(col_(text)).isNotNull()
+    """True when the whole text is one JSON object.
+
+    The parser stops after the first value and ignores what follows. The text is
+    therefore parsed inside brackets and inside braces: text after the object
+    breaks one of the two or makes a second element.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), col_(text), F.lit("]")), "array<map<string,string>>", strict)
+    field = F.from_json(F.concat(F.lit('{"v":'), col_(text), F.lit("}")), "map<string,map<string,string>>", strict)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull() & field["v"].isNotNull(), F.lit(False))
 
 
 # The characters with the Unicode White_Space property, as a regex class that

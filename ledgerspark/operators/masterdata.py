@@ -109,7 +109,7 @@ def create_products(t: Tables, rows: DataFrame) -> dict[str, DataFrame]:
 
     used = t.products.filter(F.col("sku").isNotNull() & (F.col("sku") != "")).select("sku").distinct() \
         .withColumn("_taken", F.lit(True))
-    first = rows.filter(F.col("sku").isNotNull() & (F.col("sku") != "")).groupBy("sku").agg(F.min("seq").alias("_first"))
+    first = rows.filter((F.col("sku") != "") & ~blank("title")).groupBy("sku").agg(F.min("seq").alias("_first"))
     r = rows.join(used, "sku", "left").join(first, "sku", "left")
     result = (F.when(blank("title"), F.lit("blank_title"))
               .when(F.col("_taken").isNotNull() | (F.col("_first").isNotNull() & (F.col("seq") != F.col("_first"))),
@@ -141,14 +141,16 @@ def create_products(t: Tables, rows: DataFrame) -> dict[str, DataFrame]:
 
 
 PRODUCT_EDIT_FIELDS = ("title", "description", "unit", "sale_price", "purchase_price", "tax_percent", "current_stock",
-                       "min_stock_alert", "category", "sku", "image_url")
+                       "min_stock_alert", "category", "sku", "opening_stock_rate")
+_EDIT_DEFAULTS = {"unit": "pcs"} | dict.fromkeys(("sale_price", "purchase_price", "tax_percent", "current_stock",
+                                                  "min_stock_alert", "opening_stock_rate"), 0)
 
 
 def update_products(t: Tables, changes: DataFrame, deactivate: DataFrame | None = None) -> dict[str, DataFrame]:
     """Apply product edits in bulk: the latest edit per id replaces all editable fields.
 
-    A blank title is rejected, then an unknown id. An omitted ``current_stock``
-    becomes 0; ``opening_stock`` is kept. ``deactivate`` (``seq``, ``id``)
+    A blank title is rejected, then an unknown id. Omitted numbers become 0, an
+    omitted unit ``pcs`` and empty text null; ``opening_stock`` is kept. ``deactivate`` (``seq``, ``id``)
     marks products inactive; an unknown id is rejected.
     """
     from ..functions.values import blank
@@ -164,10 +166,12 @@ def update_products(t: Tables, changes: DataFrame, deactivate: DataFrame | None
     for f in t.products.columns:
         if f in PRODUCT_EDIT_FIELDS:
             v = F.col(f"_e.{f}")
-            if f == "current_stock":
-                v = F.coalesce(v, F.lit(0))
             if f == "title":
                 v = strip_ws(v)
+            elif f in ("description", "category", "sku", "unit"):
+                v = F.when(v != "", v)
+            if f in _EDIT_DEFAULTS:
+                v = F.coalesce(v, F.lit(_EDIT_DEFAULTS[f]))
             cols.append(F.when(F.col("_e").isNotNull(), v.cast(t.products.schema[f].dataType)).otherwise(F.col(f))
                         .alias(f))
         else:

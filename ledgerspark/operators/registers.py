@@ -98,7 +98,9 @@ def product_stock_card(t: Tables) -> DataFrame:
                                   "created_at")
     mv = row_numbers(mv, ["product_id"], [F.col("movement_id").desc()], "card_line", -F.col("movement_id"))
     prods = t.products.select(F.col("id").alias("product_id"), "product_code", "title", "current_stock")
-    return prods.join(mv, "product_id", "left").select(
+    # Two joins instead of an outer one, which could not split the movements of a staple product.
+    idle = prods.join(t.stock_movements.select("product_id").distinct(), "product_id", "left_anti")
+    return prods.join(mv, "product_id").unionByName(idle, allowMissingColumns=True).select(
         "product_id", "product_code", "title", "current_stock", "card_line", "movement_id", "movement_type",
         "reference_type", "reference_id", "quantity_in", "quantity_out", "balance_after", "created_at")
 

@@ -58,7 +58,11 @@ def classify(collapsed: DataFrame) -> DataFrame:
               .when(~F.col("kind").isin(*KINDS), F.lit("unknown_kind"))
               .otherwise(F.lit("ok")))
     out = collapsed.withColumn("status", status)
-    out = out.withColumn("b", F.when(F.col("status") == F.lit("ok"), F.from_json("body", BODY_SCHEMA)))
+    # A string that holds an array's text is no array.
+    body, arrays = F.from_json("body", BODY_SCHEMA), F.from_json("body", "items array<string>, allocations array<string>")
+    for field in ("items", "allocations"):
+        body = body.withField(field, F.when(arrays[field].isNotNull(), F.from_json("body", BODY_SCHEMA)[field]))
+    out = out.withColumn("b", F.when(F.col("status") == F.lit("ok"), body))
     lines = (F.when(F.col("kind").isin(*ITEM_KINDS), F.coalesce(F.json_array_length("b.items"), F.lit(0)))
              .when(F.col("kind").isin(*ALLOCATION_KINDS), F.coalesce(F.json_array_length("b.allocations"), F.lit(0))))
     return out.withColumn("line_count", F.when(F.col("status") == F.lit("ok"), lines).cast("int"))

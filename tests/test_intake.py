@@ -6,6 +6,7 @@ import pytest
 
 from comparison import assert_same, data_dir, duck
 from ledgerspark.plans import intake
+from ledgerspark.sources import requests
 
 CASES = [
     (intake.request_intake, intake.REQUEST_INTAKE_SQL),
@@ -61,3 +62,18 @@ def test_invoice_numbers_are_gapless(spark):
     assert [r["seq"] for r in rows] == sorted(admitted)
     assert [r["invoice_id"] for r in rows] == list(range(top + 1, top + 1 + len(rows)))
     assert all(r["invoice_no"] == f"INV-{r['invoice_id']:05d}" for r in rows)
+
+
+def test_only_whole_json_objects_pass(spark):
+    # Bodies made up for the test, most of them damaged on purpose.
+    bodies = {'{"items":[1,2]}': ("ok", 2), ' {"items":[]} ': ("ok", 0), '{}': ("ok", 0), '{"items":"[1,2]"}': ("ok", 0),
+              '{"items":{"a":1}}': ("ok", 0), '{"items":[{"a":"]}"}],"items2":1}': ("ok", 1), '{"a":1,"a":2}': ("ok", 0),
+              '{"items":[1]}}': ("malformed", None), '{"items":[1]}]': ("malformed", None),
+              '{"items":[1]} x': ("malformed", None), '{"a":1},{"b":2}': ("malformed", None),
+              "{'items':[1]}": ("malformed", None), '{"items":[1': ("malformed", None), '[1]': ("malformed", None),
+              '[{"a":1}]': ("malformed", None), '5': ("malformed", None), 'null': ("malformed", None),
+              '': ("malformed", None), None: ("malformed", None)}
+    rows = spark.createDataFrame([(i, "INVOICE", 1, None, b) for i, b in enumerate(bodies)],
+                                 "seq long, kind string, user_id long, posted_at timestamp_ntz, body string")
+    got = {r.seq: (r.status, r.line_count) for r in requests.intake_summary(requests.intake(rows)).collect()}
+    assert {b: got[i] for i, b in enumerate(bodies)} == bodies
