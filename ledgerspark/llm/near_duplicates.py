@@ -8,8 +8,8 @@ minima share a region, and every linked pair shares at least one. Inside a
 region the smallest id is the pivot. Each document is measured against the
 nearest of its pivots and of its neighbours in the regions, and documents linked
 to one another are settled as a group. Only what is left is joined further:
-pairs across groups whose sketches are near enough, regions with too many of
-those being divided again. Each link is confirmed on the texts.
+pairs across groups whose sketches are near enough, regions with many of those
+being spread over several tasks. Each link is confirmed on the texts.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _FUNCTIONS = REGIONS * MINIMA
 #: Parts that shingles are dealt to; a sketch tells whether their number in each is odd.
 PARITIES = 1024
 
-#: Pairs across groups beyond which a region is divided again.
+#: Pairs across groups that one cell of a region takes.
 REGION_PAIRS = 5_000_000
 
 #: Documents of a region that are put in one row to find neighbours.
@@ -193,30 +193,23 @@ def _crossing(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _across(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that share a region and may be linked: ``a``, ``b``, ``apart``."""
-    spark = members.sparkSession
-    found: list[DataFrame] = []
-    while True:
-        named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        sizes = named.groupBy("key", "component").agg(F.count("*").alias("k")).groupBy("key").agg(
-            ((F.sum("k") * F.sum("k") - F.sum(F.col("k") * F.col("k"))) / 2).alias("pairs")).where("pairs > 0")
-        open_ = materialize(named.join(sizes, "key"))
-        rows = open_.where(F.col("pairs") <= REGION_PAIRS).join(sets.select("id", "n", "bits"), "id")
-        other = rows.select("key", F.col("id").alias("id2"), F.col("component").alias("component2"),
-                            F.col("n").alias("n2"), F.col("bits").alias("bits2"))
-        found.append(materialize(
-            rows.join(other, "key").where((F.col("id") > F.col("id2")) & (F.col("component") != F.col("component2")))
-            .where(_may_link(percent)).select(F.col("id").alias("a"), F.col("id2").alias("b"), _apart("bits", "bits2").alias("apart"))
-            .distinct()))
-        large = open_.where(F.col("pairs") > REGION_PAIRS)
-        if large.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
-        # A linked pair in a large region shares further regions, so it meets again in one of the parts.
-        parts = large.select("key", "id").join(sets.select("id", F.explode("regions").alias("next")), "id").where(
-            "key != next").select("id", F.xxhash64("key", "next").alias("key"))
-        smaller = materialize(parts)
-        shared = smaller.groupBy("key").agg(F.count("*").alias("k")).where("k > 1").select("key")
-        members = smaller.join(shared, "key")
+    """Pairs of different groups that share a region and may be linked: ``a``, ``b``, ``apart``.
+
+    A region with many pairs is laid out as a square of cells. Each document takes one row and one column of it, so any
+    two documents meet in exactly one cell.
+    """
+    named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = named.groupBy("key", "component").agg(F.count("*").alias("k")).groupBy("key").agg(
+        ((F.sum("k") * F.sum("k") - F.sum(F.col("k") * F.col("k"))) / 2).alias("pairs")).where("pairs > 0")
+    side = F.ceil(F.sqrt(F.col("pairs") / REGION_PAIRS)).cast("int")
+    rows = materialize(named.join(sizes.select("key", side.alias("side")), "key")).join(sets.select("id", "n", "bits"), "id")
+    own, every = F.pmod(F.xxhash64("id"), F.col("side")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("side") - 1))
+    one = rows.select("key", own.alias("row"), every.alias("column"), "id", "component", "n", "bits")
+    other = rows.select("key", every.alias("row"), own.alias("column"), F.col("id").alias("id2"),
+                        F.col("component").alias("component2"), F.col("n").alias("n2"), F.col("bits").alias("bits2"))
+    return (one.join(other, ["key", "row", "column"])
+            .where((F.col("id") > F.col("id2")) & (F.col("component") != F.col("component2"))).where(_may_link(percent))
+            .select(F.col("id").alias("a"), F.col("id2").alias("b"), _apart("bits", "bits2").alias("apart")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
