@@ -12,6 +12,7 @@ import base64
 import binascii
 import re
 import zlib
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,30 +77,41 @@ def _unfold(code: str) -> str | None:
     return text if text.isprintable() or text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
 
 
+def _look(text: str) -> tuple[set[int], set[str]]:
+    """Kinds of secrets that one layer holds, and the layers right inside it."""
+    inner = {x for m in _BASE64.finditer(text) if (x := _unfold(m[0]))}
+    if ("%" in text or "\\" in text) and (plain := _unescape(text)):
+        inner.add(plain[0])
+    return {kind for _, kind, _ in scan(text)}, inner
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets of the text itself, and those together with the ones of all inner layers."""
+    look = cache(_look)
+
+    @cache
+    def kinds(code: str) -> set[int]:
+        """Kinds of secrets in all layers of a base64 stretch; a layer that holds itself is followed once."""
+        found, work = set(), [x for x in [_unfold(code)] if x]
+        seen = set(work)
+        while work:
+            here, inner = look(work.pop())
+            found |= here
+            work += inner - seen
+            seen |= inner
+        return found
+
     base = scan(text)
-    found, seen = set(base), {text}
-    # Each layer with the start and end in the original text of its characters; None where they are the same.
-    work: list[tuple[str, list[int] | None, list[int] | None]] = [(text, None, None)]
-    while work:
-        layer, starts, ends = work.pop()
-        place = lambda a, b: (starts[a] if starts else a, ends[b - 1] if ends else b)
-        inner = []
-        if "%" in layer or "\\" in layer:
-            if plain := _unescape(layer):
-                spans = [place(a, b) for a, b in zip(plain[1], plain[2])] if starts else list(zip(plain[1], plain[2]))
-                inner.append((plain[0], [a for a, _ in spans], [b for _, b in spans]))
+    found = set(base)
+    # The text without one more level of escapes each time, and the start and end in the original text of its characters.
+    layer, starts, ends = text, range(len(text)), range(1, len(text) + 1)
+    while True:
         for m in _BASE64.finditer(layer):
-            if (unfolded := _unfold(m[0])) is not None:
-                start, end = place(*m.span())
-                inner.append((unfolded, [start] * len(unfolded), [end] * len(unfolded)))
-        for new in inner:
-            if new[0] and new[0] not in seen:
-                seen.add(new[0])
-                work.append(new)
-                found.update((new[1][a], kind, new[2][b - 1]) for a, kind, b in scan(new[0]))
-    return base, sorted(found)
+            found.update((starts[m.start()], kind, ends[m.end() - 1]) for kind in kinds(m[0]))
+        if not ("%" in layer or "\\" in layer) or not (plain := _unescape(layer)):
+            return base, sorted(found)
+        layer, starts, ends = plain[0], [starts[a] for a in plain[1]], [ends[b - 1] for b in plain[2]]
+        found.update((starts[a], kind, ends[b - 1]) for a, kind, b in scan(layer))
 
 
 def scan_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,8 +119,7 @@ def scan_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     A span has ``kind`` and character offsets ``start`` and ``end`` (exclusive)
     and arrays are in order of start, then kind. Null and empty texts have none.
-    The same secret inside repeated copies of one encoded stretch is reported at
-    the first layer that unwraps to it.
+    A secret in repeated copies of one encoded stretch is reported at each of them.
     """
     def make():
         named = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
