@@ -1,10 +1,9 @@
 """Remove runs of lines that stand earlier in the corpus.
 
-Lines are hashed and winnowed: of every few neighbouring lines the one with the
-smallest hash is a fingerprint, so any two copies of a run share one. Each
-fingerprint is joined with its earliest place in the corpus, the match is
-extended both ways, and the later copy goes if the run has enough words.
-Everything is DataFrame functions; no line leaves the JVM.
+A repeated run of enough words is covered by its shortest stretches of lines
+that have enough words by themselves, counted from each line on or back to it.
+All such stretches are hashed, and those that don't stand at the earliest place
+of their hash go. Everything is DataFrame functions; no line leaves the JVM.
 """
 
 from __future__ import annotations
@@ -17,92 +16,56 @@ from ledgerspark.llm.texts import read_documents
 #: Words that a repeated run needs to be removed.
 MIN_WORDS = 50
 
-#: Neighbouring lines of which one is a fingerprint; copies of runs this long always share one.
-WINDOW = 2
 
-#: Lines that are kept together when a match is extended.
-BLOCK = 256
+def _stretches(min_words: int) -> Column:
+    """Shortest stretches of ``min_words`` words from each line on and back to each line: ``hash``, ``at`` and ``to``.
 
-
-def _fingerprints(window: int, min_words: int) -> Column:
-    """Positions of the window minima, the later on ties, and of lines that reach ``min_words`` alone."""
-    n = F.size("hashes")
-    minimum = lambda i: -F.array_min(F.transform(
-        F.slice("hashes", i + 1, window), lambda h, j: F.struct(h.alias("hash"), (-i - j).alias("at"))))["at"]
-    minima = F.transform(F.sequence(F.lit(0), F.greatest(n - window, F.lit(0))), minimum)
-    alone = F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get("words", i) >= min_words)
-    return F.when(n > 0, F.array_union(minima, alone))
-
-
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
-                   window: int = WINDOW) -> DataFrame:
+    ``line_of`` has the line of each word, and ``starts`` the first word of each line.
+    """
+    end = lambda start: F.get("line_of", start + (min_words - 1))
+    onward = F.transform("starts", lambda s, i: F.struct(i.alias("at"), end(s).alias("to")))
+    back = F.transform("starts", lambda s, i: F.struct(
+        F.get("line_of", F.coalesce(F.get("starts", i + 1), F.size("line_of")) - min_words).alias("at"), i.alias("to")))
+    both = F.concat(F.filter(onward, lambda x: x["to"].isNotNull()),
+                    F.filter(back, lambda x: x["at"].isNotNull() & (end(F.get("starts", x["at"])) != x["to"])))
+    return F.transform(both, lambda x: F.struct(
+        F.xxhash64(F.slice("hashes", x["at"] + 1, x["to"] - x["at"] + 1)).alias("hash"), x["at"].alias("at"), x["to"].alias("to")))
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   min_words: int = MIN_WORDS) -> DataFrame:
     """Lines to remove: ``id``, ``copy`` (hash of id and text) and ``gone``, positions among the lines with a word.
 
-    A run of lines goes if it has ``min_words`` words and each fingerprint in it
-    stands earlier, by id and position, with the same lines around it. The
-    earliest copy of any line is never removed. Repeated rows count as one
-    document; null and empty texts have no lines.
+    A line goes if it is in a run of ``min_words`` words or more that also stands
+    earlier, by id and position. The earliest copy of any line is never removed.
+    Repeated rows count as one document; null and empty texts have no lines.
     """
     text = F.col(text_col)
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x09-\x0D\x20]"))
     rows = (docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("copy"), lines.alias("lines"))
+            .where(F.size("lines") > 0)
             .select("id", "copy", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
-                    F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"[^\x09-\x0D\x20]+"))).alias("words")))
-    marks = (rows.select("id", "copy", F.explode(_fingerprints(window, min_words)).alias("at"), "hashes")
-             .select("id", "copy", "at", F.get("hashes", "at").alias("hash")))
+                    F.flatten(F.transform("lines", lambda x, i: F.array_repeat(
+                        i, F.regexp_count(x, F.lit(r"[^\x09-\x0D\x20]+"))))).alias("line_of")))
+    starts = F.filter(F.sequence(F.lit(0), F.size("line_of") - 1),
+                      lambda k: (k == 0) | (F.get("line_of", k) != F.get("line_of", k - 1)))
+    marks = (rows.select("id", "copy", "hashes", "line_of", starts.alias("starts"))
+             .select("id", "copy", F.inline(_stretches(min_words))))
     place = F.struct("id", "copy", "at")
     first = marks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    matches = (marks.join(first.select("hash", "first"), "hash").where(place != F.col("first"))
-               .select("id", "copy", "at", F.col("first.id").alias("id2"), F.col("first.copy").alias("copy2"),
-                       F.col("first.at").alias("at2")))
-
-    # A run of min_words words is seen whole within as many lines, so blocks overlap by that.
-    starts = F.when(F.size("hashes") > 0, F.sequence(F.lit(0), (F.size("hashes") - 1).cast("int"), F.lit(BLOCK)))
-    low = F.greatest(F.col("start") - min_words, F.lit(0))
-    cut = lambda c: F.slice(c, low + 1, F.col("start") + BLOCK + min_words - low).alias(c)
-    blocks = (rows.select("id", "copy", "hashes", "words", F.explode(starts).alias("start"))
-              .select("id", "copy", "start", low.alias("low"), cut("hashes"), cut("words")))
-    other = blocks.select(*(F.col(c).alias(f"{c}2") for c in ("id", "copy", "start", "low", "hashes")))
-    block_of = lambda c: F.col(c) - F.col(c) % BLOCK
-    near = (matches.withColumns({"start": block_of("at"), "start2": block_of("at2")})
-            .join(blocks.withColumnsRenamed({"id": "id1", "copy": "copy1", "start": "start1"}),
-                  F.col("id").eqNullSafe(F.col("id1")) & (F.col("copy") == F.col("copy1"))
-                  & (F.col("start") == F.col("start1")))
-            .select("id", "copy", "at", "low", "id2", "copy2", "at2", "start2", *(
-                F.slice(c, F.greatest(F.col("at") - F.col("low") - min_words, F.lit(0)) + 1,
-                        2 * min_words + 1).alias(c) for c in ("hashes", "words")),
-                    F.least(F.col("at") - F.col("low"), F.lit(min_words)).alias("i")))
-    joined = near.join(other.withColumnsRenamed({"id2": "id3", "copy2": "copy3", "start2": "start3"}),
-                       F.col("id2").eqNullSafe(F.col("id3")) & (F.col("copy2") == F.col("copy3"))
-                       & (F.col("start2") == F.col("start3"))).withColumn("j", F.col("at2") - F.col("low2"))
-
-    def reach(a: Column, b: Column) -> Column:
-        """Length of the common start of two arrays."""
-        size = F.least(F.size(a), F.size(b))
-        differ = F.array_position(F.zip_with(F.slice(a, 1, size), F.slice(b, 1, size), lambda x, y: x != y), True)
-        return F.when(differ > 0, differ - 1).otherwise(size).cast("int")
-
-    tail = lambda c, k: F.slice(c, F.col(k) + 1, min_words + 1)
-    head = lambda c, k: F.reverse(F.slice(c, F.greatest(F.col(k) - min_words, F.lit(0)) + 1,
-                                          F.least(F.col(k), F.lit(min_words))))
-    runs = joined.select("id", "copy", "at", "i", "words", reach(head("hashes", "i"), head("hashes2", "j")).alias("left"),
-                         reach(tail("hashes", "i"), tail("hashes2", "j")).alias("right"))
-    size = F.aggregate(F.slice("words", F.col("i") - F.col("left") + 1, F.col("left") + F.col("right")), F.lit(0),
-                       lambda a, x: a + x)
-    return (runs.where(size >= min_words)
-            .select("id", "copy", F.explode(F.sequence(F.col("at") - F.col("left"), F.col("at") + F.col("right") - 1))
-                    .alias("gone"))
+    return (marks.join(first.select("hash", "first"), "hash").where(place != F.col("first"))
+            .select("id", "copy", F.explode(F.sequence("at", "to")).alias("gone"))
             .groupBy("id", "copy").agg(F.collect_set("gone").alias("gone")))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_words: int = MIN_WORDS, window: int = WINDOW) -> DataFrame:
+                          min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated runs of lines taken out of the text; see :func:`repeated_lines`.
 
     All rows and columns stay; a text that only repeats others becomes empty or
     blank, and null stays null.
     """
-    gone = repeated_lines(docs, id_col, text_col, min_words, window)
+    gone = repeated_lines(docs, id_col, text_col, min_words)
     # Number the lines that have a word; blank ones belong to none and stay.
     text = F.col(f"docs.`{text_col}`")
     lines = F.split(text, "\n")
