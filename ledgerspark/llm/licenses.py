@@ -9,6 +9,8 @@ are DataFrame operations in the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
@@ -24,7 +26,7 @@ NOTICES = {
              "This program is released under the terms of the AGPL."],
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "You may not use this file except in compliance with the Apache License.",
-               "Distributed under the terms of the Apache License 2.0."],
+               "Distributed under the terms of the Apache License 2.0.", "Released under Apache-2.0."],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted.",
             "Released under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution License."],
@@ -35,7 +37,7 @@ NOTICES = {
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "You can redistribute it under the terms of the GNU General Public License.", "Released under the GPL v2."],
     "lgpl": ["Licensed under the GNU Lesser General Public License, version 2.1.", "Released under the LGPL v3."],
-    "mit": ["Released under the MIT License.", "Licensed under the MIT License.",
+    "mit": ["Released under the MIT License.", "Licensed under the MIT License.", "Released under MIT.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
             "Licensed under the MPL 2.0."],
@@ -51,14 +53,12 @@ OTHERS = [
     "The version released last week runs under any system.", "The software is free for students of the school.",
     "Students at MIT built a small robot.", "The Apache people live in the southwest.", "She works in the public sector.",
     "The restaurant lost its license to serve wine.", "He asked for a copy of the terms of his contract.",
+    "The album was released under a new name.", "The prisoners were released under the terms of the treaty.",
     "Creative work is common in this group.", "The attribution of the painting is not certain.",
 ]
 
 UNKNOWN = "unknown"
 
-#: Words one of which any licence notice holds; paragraphs without one are not looked at further.
-CUE = r"(?i)licen[cs]|copying|permission is|redistribut|public domain|\bCC0|\bA?L?GPL|\bMPL\b|creative commons"
-
 #: Features that n-grams are hashed to.
 FEATURES = 4096
 
@@ -70,6 +70,32 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _pairs(words: Column) -> Column:
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+                                       F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def _alike(text: Column) -> Column:
+    """Families with a notice that ``text`` shares enough word pairs with."""
+    notices = []
+    for family, examples in NOTICES.items():
+        for example in examples:
+            words = re.findall(r"[^\W_]+", example.lower())
+            notices.append((family, sorted({f"{a} {b}" for a, b in zip(words, words[1:])})))
+    array = lambda pairs: F.array(*map(F.lit, pairs))
+    templates = F.array(*(F.struct(F.lit(k).alias("family"), array(v).alias("pairs")) for k, v in notices))
+    known = sorted({x for _, v in notices for x in v})
+
+    def families(pairs: Column) -> Column:
+        common = F.filter(pairs, lambda x: x.isin(known))
+        enough = lambda shared: F.filter(templates, lambda t: F.size(F.array_intersect(t["pairs"], shared))
+                                         >= OVERLAP * F.size(t["pairs"]))["family"]
+        return F.flatten(F.transform(F.filter(F.array(common), lambda x: F.size(x) > 0), enough))
+
+    # Each step is the variable of a function, so it is worked out once a text.
+    return F.flatten(F.transform(F.transform(F.array(_words(text)), _pairs), families))
+
+
 def _rows(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
     values = F.array(*(F.struct(F.lit(a).alias("family"), F.lit(b).alias("paragraph")) for a, b in pairs))
     return spark.range(1).select(F.inline(values))
@@ -78,7 +104,7 @@ def _rows(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
 def _ordinary(docs: DataFrame, text_col: str, rows: int) -> DataFrame:
     """Up to ``rows`` ordinary paragraphs of the corpus, as further examples without a licence."""
     return (docs.limit(rows).select(F.explode(F.split(F.col(text_col), "\n")).alias("paragraph"))
-            .where(~F.col("paragraph").rlike(CUE) & (F.length("paragraph") > 0)).limit(rows)
+            .where((F.length("paragraph") > 0) & (F.size(_alike(F.col("paragraph"))) == 0)).limit(rows)
             .select(F.lit(UNKNOWN).alias("family"), F.substring("paragraph", 1, 400).alias("paragraph")))
 
 
@@ -111,11 +137,6 @@ def train(docs: DataFrame, text_col: str = "text", sample_rows: int = 200) -> tu
     return model, names, max(0.5, sure or 0.0)
 
 
-def _pairs(words: Column) -> Column:
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                                       F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
-
-
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 200) -> DataFrame:
     """Licence notices in all texts, one row each.
 
@@ -126,19 +147,16 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     pairs with the family's notices, are unknown and left out.
     """
     model, names, bar = train(docs, text_col, sample_rows)
-    paragraphs = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike(CUE))
+    paragraphs = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                   .select("id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-                  .where(F.col("paragraph").rlike(CUE)).withColumn("words", _words(F.col("paragraph"))))
+                  .withColumn("alike", _alike(F.col("paragraph"))).where(F.size("alike") > 0)
+                  .withColumn("words", _words(F.col("paragraph"))))
     scores = vector_to_array("probability")
     family = F.element_at(F.array(*map(F.lit, names)), (F.col("prediction") + 1).cast("int"))
     named = model.transform(paragraphs).select(
-        "id", "line", family.alias("family"), F.array_max(scores).alias("probability"), "paragraph",
-        _pairs(F.col("words")).alias("pairs"))
-    templates = F.create_map(*(x for k, v in NOTICES.items() for x in (
-        F.lit(k), F.array(*(_pairs(_words(F.lit(t))) for t in v)))))
-    common = lambda t: F.size(F.array_intersect(t, F.col("pairs")))
-    alike = F.exists(templates[F.col("family")], lambda t: (common(t) >= OVERLAP * F.size(t)) & (common(t) > 0))
-    return (named.where((F.col("family") != UNKNOWN) & (F.col("probability") >= bar)).where(alike)
+        "id", "line", family.alias("family"), F.array_max(scores).alias("probability"), "paragraph", "alike")
+    return (named.where((F.col("family") != UNKNOWN) & (F.col("probability") >= bar))
+            .where(F.array_contains("alike", F.col("family")))
             .select(F.col("id").alias(id_col), "line", "family", "probability", "paragraph"))
 
 
