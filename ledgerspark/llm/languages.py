@@ -11,13 +11,13 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.texts import map_texts, read_documents
 
-#: Labelled texts a language is learned from, and characters taken of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 60, 1000
+#: Distinct labelled texts that are drawn for a language, and characters that it is learned from in all.
+SAMPLE_TEXTS, SAMPLE_CHARS = 240, 60_000
 
 #: Distinct words whose phrase counts a worker remembers.
 MEMORY_WORDS = 500_000
@@ -103,21 +103,28 @@ def counts_for(samples: tuple[tuple[str, str], ...]) -> PhraseCounts:
 
 def sample_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", texts: int = SAMPLE_TEXTS,
                      chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
-    """Up to ``chars`` characters of each of ``texts`` texts a language, as (language, text) pairs.
+    """Whole texts of up to ``chars`` characters a language in all, as (language, text) pairs.
 
-    Texts are drawn by hash from the whole table. Rows without a label or text are left out.
+    About ``texts`` distinct texts a language are drawn by hash from the whole table, and taken in order of hash. If all
+    are longer than ``chars``, the shortest is taken. Rows without a label or text are left out.
     """
-    labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 32))
-    share = {r.lang: min(1.0, 4 * texts / r.n) for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna().withColumn(
+        "hash", F.xxhash64("text"))
+    drawn = F.pmod("hash", F.lit(1 << 32))
+    distinct = labelled.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    share = {r.lang: min(1.0, texts / r.n) for r in distinct.collect()}
     if not share:
         return ()
     few = F.lit(False)
     for lang, part in share.items():
         few = few | ((F.col("lang") == lang) & (drawn < int(part * (1 << 32))))
-    rows = (labelled.where(few).groupBy("lang")
-            .agg(F.slice(F.array_sort(F.collect_list(F.struct(drawn.alias("order"), F.substring("text", 1, chars).alias("text")))),
-                         1, texts)["text"].alias("texts")).collect())
+    size = F.length("text")
+    order = Window.partitionBy("lang").orderBy(F.greatest(size, F.lit(chars)), drawn, "hash")
+    rows = (labelled.where(few).dropDuplicates(["lang", "hash"])
+            .select("lang", "text", drawn.alias("order"), F.row_number().over(order).alias("i"),
+                    F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("total"))
+            .where((F.col("total") <= chars) | (F.col("i") == 1))
+            .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("order", "text")))["text"].alias("texts")).collect())
     return tuple(sorted((r.lang, " ".join(r.texts)) for r in rows))
 
 
