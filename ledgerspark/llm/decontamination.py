@@ -8,6 +8,7 @@ to words and to character offsets of the original text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import ahocorasick
 import numpy as np
@@ -101,7 +102,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
 
     The benchmark goes to every task as automatons of at most ``block_bytes``
     of item text each; a larger one is split by item into several scans whose
-    results are merged, so no task holds it whole.
+    results are merged by id and text, so no task holds it whole. Each document
+    row gives one row either way.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).dropna()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -110,13 +112,20 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     for block in range(blocks):
         part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         scans.append(_scan(docs, [(r.item, r.text.encode()) for r in part.toLocalIterator()], id_col, text_col, size))
+    columns = [id_col, "n_words", "hits", "items", "spans"]
     if blocks == 1:
-        return scans[0]
+        return scans[0].withColumn("spans", F.transform("runs", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end")))).select(columns)
     merged = scans[0]
     for scan in scans[1:]:
         merged = merged.unionByName(scan)
     flat = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
-    return merged.groupBy(id_col).agg(F.max("n_words").alias("n_words"), flat("hits"), flat("items"), flat("spans"))
+    rows = merged.groupBy(id_col, "print").agg(F.max("n_words").alias("n_words"), flat("hits"), flat("items"), flat("runs"),
+                                               (F.count("*") / blocks).cast("int").alias("copies"))
+    # Runs of different scans may overlap or touch; a passage starts and ends where the next word is no hit of any.
+    edges = lambda word, step, edge: F.array_sort(F.array_distinct(F.transform(
+        F.filter("runs", lambda r: ~F.array_contains("hits", r[word] + step)), lambda r: r[edge])))
+    spans = F.zip_with(edges("first", -1, "start"), edges("last", 1, "end"), lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+    return rows.withColumn("spans", spans).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(columns)
 
 
 def _scan(docs: DataFrame, items: list[tuple[str, bytes]], id_col: str, text_col: str, size: int) -> DataFrame:
@@ -128,12 +137,15 @@ def _scan(docs: DataFrame, items: list[tuple[str, bytes]], id_col: str, text_col
         def scan(text: bytes | None) -> tuple:
             text = text or b""
             n, hits, found = find_items(text, automaton)
-            spans = [{"start": a, "end": b} for a, b in word_offsets(text, hits)]
-            return n, hits.tolist(), sorted(found), spans
+            firsts, lasts = hits[np.diff(hits, prepend=-2) > 1].tolist(), hits[np.diff(hits, append=n + 1) > 1].tolist()
+            runs = [{"first": i, "last": k, "start": a, "end": b}
+                    for i, k, (a, b) in zip(firsts, lasts, word_offsets(text, hits))]
+            return n, hits.tolist(), sorted(found), runs, blake2b(text, digest_size=16).digest()
         return scan
 
     return map_texts(docs, make, "n_words long, hits array<long>, items array<string>, "
-                                 "spans array<struct<start: long, end: long>>", id_col, text_col)
+                                 "runs array<struct<first: long, last: long, start: long, end: long>>, print binary",
+                     id_col, text_col)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
