@@ -7,11 +7,13 @@ row at a time, so memory stays at one batch whatever the table's size.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +38,11 @@ def workers_find_package(spark: SparkSession) -> None:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([*filter(None, paths), here])
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path`` and its path there."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[bytes | None], tuple]], schema: str,
               id_col: str = "doc_id", text_col: str = "text", kind: str = "string") -> DataFrame:
     """Apply a function of one text to every row: ``id_col`` plus the columns of ``schema``.

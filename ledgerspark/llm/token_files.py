@@ -10,7 +10,6 @@ needs them.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -20,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,7 +26,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from ledgerspark.llm.bpe import BytePairCodec, vocabulary_text
-from ledgerspark.llm.texts import SLICE_ROWS, read_documents, workers_find_package
+from ledgerspark.llm.texts import SLICE_ROWS, file_system, read_documents, workers_find_package
 from ledgerspark.session import checkpoint_dir
 
 #: Bytes of ids after which a frame ends; a longer document has a frame of its own.
@@ -100,10 +98,6 @@ class TokenFileReader:
         return data
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
-
-
 class LibraryEncoder(BytePairCodec):
     """Ids from the ``tokenizers`` library, asked once for each distinct fragment between forced boundaries."""
 
@@ -136,14 +130,14 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, id_col: str =
     ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).repartitionByRange(
         "id").sortWithinPartitions("id")
     shared = spark.sparkContext.broadcast(vocabulary)
-    system, folder = _open(path)
+    system, folder = file_system(path)
     system.create_dir(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(shared.value)
         width = np.dtype("<u2" if len(encoder.tokens) <= 1 << 16 else "<u4")
         end = np.array([end_id], width).tobytes()
-        system, folder = _open(path)
+        system, folder = file_system(path)
         name, writer, at = f"{uuid.uuid4().hex}.tokens", None, 0
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
@@ -189,7 +183,7 @@ def decode_rows(rows: DataFrame, path: str, make: Callable[[], Callable[[bytes],
     kinds = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apply, (system, folder) = make(), _open(path)
+        apply, (system, folder) = make(), file_system(path)
         name, reader, number, frame = None, None, None, b""
         for batch in batches:
             out = []
