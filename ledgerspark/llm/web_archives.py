@@ -76,7 +76,8 @@ class Member(io.RawIOBase):
                 break
             if self.unzip:
                 data = self.unzip.decompress(piece, len(buffer))
-                self.end += len(piece) - len(self.unzip.unconsumed_tail) - len(self.unzip.unused_data)
+                # At the end of a member the rest may show up as both.
+                self.end += len(piece) - len(self.unzip.unused_data if self.unzip.eof else self.unzip.unconsumed_tail)
             else:
                 data = piece[:len(buffer)]
                 self.end += len(data)

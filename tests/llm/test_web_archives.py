@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import re
 
 import pytest
@@ -25,7 +26,9 @@ def archives(tmp_path):
     old = [("http://a.example/1", "20010101000003", HTTP + PAGE), ("http://a.example/with space", "20010101000001", HTTP + PAGE),
            ("dns:a.example", "20010101", b"192.0.2.7"), ("http://a.example/big", "2001", HTTP + big)]
     new = [("http://b.example/", "20010101000002", HTTP + PAGE), ("http://b.example/small", "x", HTTP + b"s"),
-           ("http://b.example/small2", "20011301", HTTP + b"s"), ("http://b.example/empty", "20010101", b"")]
+           ("http://b.example/small2", "20011301", HTTP + b"s"), ("http://b.example/empty", "20010101", b""),
+           ("http://b.example/long", "20010101", HTTP + random.Random(1).randbytes(45_000)),
+           ("http://b.example/last", "20010101", HTTP + b"z")]
     (tmp_path / "arc").mkdir()
     (tmp_path / "arc/old.arc").write_bytes(b"".join(arc(1, old)))
     damaged = [b"no header line\nrest\n"]
