@@ -8,29 +8,36 @@ multi-line request ties several resources together, so neither a single
 window nor a fold per resource reproduces this.
 
 :func:`admit_in_order` computes the exact sequential result with set
-operations. Every request starts undecided. Each round, for every
-``(request, resource)`` delta, a skew-safe running sum over earlier requests
-gives two bounds on the balance the request will really see:
+operations. Every request starts undecided. Each row of an undecided request
+carries ``base``: the balance of its resource after all earlier requests that
+are settled. A round adds up, for each row, what earlier requests of the working
+set still do to the resource (a skew-safe running sum) and gets two bounds on
+the balance the request will really see:
 
-* ``lo`` = opening + accepted deltas + undecided negative deltas,
-* ``hi`` = opening + accepted deltas + undecided positive deltas.
+* ``lo`` = base + undecided negative deltas,
+* ``hi`` = base + undecided positive deltas.
 
 A request whose guarded lines are all covered by ``lo`` is accepted for
 certain; one with a guarded line not covered even by ``hi`` is rejected for
 certain. The earliest undecided request has no undecided predecessors, so
-``lo == hi`` there and every round decides at least one request. Requests
-before the earliest undecided one are final: they are folded into the opening
-balances and leave the working set. Each round's state is checkpointed to the
-session's shared checkpoint folder, so the lineage stays short and a lost
-executor only repeats one round.
+``lo == hi`` there and every round decides at least one request. What a round
+settles is added to the ``base`` of later open rows in the next one and then
+leaves the working set, so a round reads and writes only requests that were open
+a round before. Once few of these are left, one task takes them one by one. Each round
+is written to the session's shared checkpoint folder, so the lineage
+stays short and a lost executor only repeats one round.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Iterator
+from decimal import Decimal
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.values import BALANCE
@@ -40,6 +47,9 @@ from ..sources.tables import union_all
 
 ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 
+#: Rows of the working set, after a first round, that one task settles one by one. Any value gives the same result.
+LAST_ROWS = 20_000
+
 log = logging.getLogger(__name__)
 
 
@@ -65,84 +75,95 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame,
     ``guarded``, ``accepted``, and ``balance_before``: the exact balance the
     request saw (opening plus all earlier accepted deltas).
     """
-    spark = deltas.sparkSession
-    checkpoint_dir(spark)
-    work = (deltas.groupBy("seq", "resource")
-            .agg(F.sum("delta").cast(BALANCE).alias("delta"), F.max(F.col("guarded").cast("int")).alias("_g"))
-            .withColumn("guarded", F.col("_g") == 1).drop("_g")).transform(materialize)
-    has_guard = work.groupBy("seq").agg(F.max(F.col("guarded").cast("int")).alias("_any_g"))
-    work = work.join(has_guard, "seq")
-    if parents is not None:
-        work = work.join(parents.select("seq", F.lit(True).alias("_child")).distinct(), "seq", "left")
-    else:
-        work = work.withColumn("_child", F.lit(None).cast("boolean"))
-    work = (work.withColumn("state", F.when((F.col("_any_g") == 1) | F.col("_child").isNotNull(), F.lit(UNDECIDED))
-                            .otherwise(F.lit(ACCEPTED)))
-            .drop("_any_g", "_child"))
-    if parents is not None:
-        parents = parents.select("seq", "parent_seq").distinct().transform(materialize)
-        work = work.join(parents, "seq", "left")
+    checkpoint_dir(deltas.sparkSession)
+    zero = F.lit(0).cast(BALANCE)
+    request = Window.partitionBy("seq")
+    work = deltas.groupBy("seq", "resource").agg(F.sum("delta").cast(BALANCE).alias("delta"), F.max("guarded").alias("guarded"))
+    open_bal = opening.select("resource", F.col("balance").cast(BALANCE).alias("base"))
+    work = work.join(open_bal, "resource", "left").withColumn("base", F.coalesce("base", zero))
+    free = ~F.max("guarded").over(request)
+    if parents is None:
+        work = work.select("*", F.lit(None).cast("long").alias("waits_for"),
+                           F.when(free, F.lit(ACCEPTED)).otherwise(F.lit(UNDECIDED)).alias("state"))
     else:
-        work = work.withColumn("parent_seq", F.lit(None).cast("long"))
-    work = work.transform(materialize)
+        known = deltas.select(F.col("seq").alias("parent_seq"), F.lit(True).alias("_takes_part")).distinct()
+        parents = parents.select("seq", "parent_seq").distinct().join(known, "parent_seq", "left").select(
+            "seq", F.col("parent_seq").alias("waits_for"), (F.col("_takes_part").isNull() | (F.col("parent_seq") >= F.col("seq")))
+            .alias("_lost"))
+        work = work.join(parents, "seq", "left").withColumn("state", (
+            F.when(F.col("_lost"), F.lit(REJECTED)).when(F.col("waits_for").isNotNull() | ~free, F.lit(UNDECIDED))
+            .otherwise(F.lit(ACCEPTED)))).drop("_lost")
+    work = materialize(work, "admission")
     all_rows = work.select("seq", "resource", "delta", "guarded")
-    states = work.select("seq", "state").distinct().transform(materialize)
-    open_bal = opening.select("resource", F.col("balance").cast(BALANCE).alias("open"))
-    open_bal = open_bal.transform(materialize)
-    decided: list[DataFrame] = []
+    settled = F.col("state") != UNDECIDED
+    decided = [work.where(settled).select("seq", "state")]
 
     for round_no in count(1):
-        stats = work.agg(F.min(F.when(F.col("state") == UNDECIDED, F.col("seq"))).alias("m"),
-                         F.count(F.when(F.col("state") == UNDECIDED, 1)).alias("n")).first()
-        first_open = stats["m"]
-        log.info("admission round %d: %d undecided rows, earliest seq %s", round_no, stats["n"], first_open)
-        if first_open is None:
-            decided.append(work.select("seq", "state"))
+        rows, still_open = work.agg(F.count(F.lit(1)), F.count(F.when(~settled, 1))).first()
+        log.info("admission round %d: %d of %d rows undecided", round_no, still_open, rows)
+        if not still_open:
             break
-        done = work.filter(F.col("seq") < F.lit(first_open))
-        decided.append(done.select("seq", "state"))
-        folded = (done.filter(F.col("state") == ACCEPTED).groupBy("resource")
-                  .agg(F.sum("delta").alias("_moved")))
-        open_bal = (open_bal.join(folded, "resource", "full")
-                    .select("resource", (F.coalesce("open", F.lit(0)) + F.coalesce("_moved", F.lit(0)))
-                            .cast(BALANCE).alias("open"))
-                    .transform(materialize))
-        work = work.filter(F.col("seq") >= F.lit(first_open))
-        work = _one_round(work, open_bal, states).transform(materialize)
-        if parents is not None:
-            states = (states.join(work.select("seq", F.col("state").alias("_now")).distinct(), "seq", "left")
-                      .select("seq", F.coalesce("_now", "state").alias("state")).transform(materialize))
+        if round_no > 1 and rows <= LAST_ROWS:
+            decided.append(materialize(_one_by_one(work), "admission"))
+            break
+        work = materialize(_one_round(work, parents is not None), "admission")
+        decided.append(work.where(settled).select("seq", "state"))
 
     states = union_all(decided).distinct()
     result = all_rows.join(states, "seq").withColumn("accepted", F.col("state") == ACCEPTED).drop("state")
     return _exact_before(result, opening)
 
 
-def _one_round(work: DataFrame, open_bal: DataFrame, states: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast(BALANCE)
-    st, d = F.col("state"), F.col("delta")
+def _one_round(work: DataFrame, with_parents: bool) -> DataFrame:
+    """The rows that are undecided in ``work``, with all of its accepted deltas in ``base`` and a new state."""
+    st, d, zero = F.col("state"), F.col("delta"), F.lit(0).cast(BALANCE)
+    if with_parents:
+        # Only parents settled a round ago are news to their children.
+        news = work.where(st != UNDECIDED).select(F.col("seq").alias("waits_for"), st.alias("_parent")).distinct()
+        work = work.join(news, "waits_for", "left").withColumns({
+            "waits_for": F.when(F.col("_parent").isNull(), F.col("waits_for")),
+            "_orphan": (st == UNDECIDED) & F.coalesce(F.col("_parent") == REJECTED, F.lit(False))}).drop("_parent")
+    else:
+        work = work.withColumn("_orphan", F.lit(False))
+    undecided = (st == UNDECIDED) & ~F.col("_orphan")
     values = {"acc": F.when(st == ACCEPTED, d).otherwise(zero),
-              "uneg": F.when((st == UNDECIDED) & (d < 0), d).otherwise(zero),
-              "upos": F.when((st == UNDECIDED) & (d > 0), d).otherwise(zero)}
-    run = running_sums(work, ["resource"], [F.col("seq")], values, F.col("seq"), inclusive=False)
-    run = run.join(open_bal, "resource", "left").withColumn("open", F.coalesce("open", zero))
-    lo = F.col("open") + F.col("acc") + F.col("uneg")
-    hi = F.col("open") + F.col("acc") + F.col("upos")
-    run = run.withColumn("_ok", ~F.col("guarded") | (lo + d >= 0)) \
-             .withColumn("_fail", F.col("guarded") & (hi + d < 0))
-    verdict = (run.filter(st == UNDECIDED).groupBy("seq")
-               .agg(F.min(F.col("_ok").cast("int")).alias("_all_ok"), F.max(F.col("_fail").cast("int")).alias("_any_fail"))
-               .select("seq", F.when(F.col("_all_ok") == 1, F.lit(ACCEPTED))
-                       .when(F.col("_any_fail") == 1, F.lit(REJECTED)).alias("_new")))
-    parent_state = states.select(F.col("seq").alias("parent_seq"), F.col("state").alias("_ps"))
-    verdict = (verdict.join(work.select("seq", "parent_seq").distinct(), "seq")
-               .join(parent_state, "parent_seq", "left")
-               .select("seq", F.when(F.col("parent_seq").isNull(), F.col("_new"))
-                      .when(F.col("parent_seq") >= F.col("seq"), F.lit(REJECTED))
-                       .when(F.col("_ps").isNull() | (F.col("_ps") == REJECTED), F.lit(REJECTED))
-                       .when(F.col("_ps") == ACCEPTED, F.col("_new")).alias("_new")))
-    return (work.join(verdict, "seq", "left")
-            .withColumn("state", F.coalesce(F.col("_new"), F.col("state"))).drop("_new"))
+              "uneg": F.when(undecided & (d < 0), d).otherwise(zero),
+              "upos": F.when(undecided & (d > 0), d).otherwise(zero)}
+    run = running_sums(work, ["resource"], [F.col("seq")], values, F.col("seq"), inclusive=False).where(st == UNDECIDED)
+    run = run.withColumn("base", (F.col("base") + F.col("acc")).cast(BALANCE))
+    request = Window.partitionBy("seq")
+    covered = F.min(~F.col("guarded") | (F.col("base") + F.col("uneg") + d >= 0)).over(request)
+    short = F.max(F.col("guarded") & (F.col("base") + F.col("upos") + d < 0)).over(request)
+    state = (F.when(F.col("_orphan") | short, F.lit(REJECTED))
+             .when(covered & F.col("waits_for").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(UNDECIDED)))
+    return run.select("seq", "resource", "delta", "guarded", "base", "waits_for", state.alias("state"))
+
+
+def _one_by_one(work: DataFrame) -> DataFrame:
+    """Settle the undecided requests of a small ``work`` in ``seq`` order: ``seq`` and ``state``."""
+    line = F.struct("resource", "delta", "guarded", "base")
+    requests = work.groupBy("seq").agg(F.first("state").alias("state"), F.first("waits_for").alias("waits_for"),
+                                       F.collect_list(line).alias("lines"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moved, states = defaultdict(Decimal), {}
+        for batch in batches:
+            out = []
+            for r in batch.to_pylist():
+                seq, state = r["seq"], r["state"]
+                if state == UNDECIDED:
+                    fits = r["waits_for"] is None or states.get(r["waits_for"]) == ACCEPTED
+                    fits = fits and all(not x["guarded"] or x["base"] + moved[x["resource"]] + x["delta"] >= 0 for x in r["lines"])
+                    state = ACCEPTED if fits else REJECTED
+                    out.append((seq, state))
+                states[seq] = state
+                if state == ACCEPTED:
+                    for x in r["lines"]:
+                        moved[x["resource"]] += x["delta"]
+            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.string())],
+                                             names=["seq", "state"])
+
+    return requests.coalesce(1).sortWithinPartitions("seq").mapInArrow(run, "seq long, state string")
 
 
 def _exact_before(result: DataFrame, opening: DataFrame) -> DataFrame:
