@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.values import MONEY, strip_ws
+from ..functions.values import MONEY, blank, strip_ws
 from ..sources.tables import SCHEMAS, Tables
+from .changes import UPDATE, apply_changes
 from .sides import Side
 
 PRODUCT_LIST_COLUMNS = ("id", "product_code", "title", "category", "sku", "unit", "sale_price", "purchase_price",
@@ -60,6 +61,32 @@ def deletion_check(t: Tables, side: Side, journal: DataFrame | None = None) -> D
     return out.select(side.party_id, reason.alias("reason"))
 
 
+def change_parties(t: Tables, side: Side, changes: DataFrame, journal: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Edit and delete customers or suppliers in ``seq`` order.
+
+    ``changes``: ``seq``, ``id``, ``action`` (``UPDATE`` or ``DELETE``) and, for
+    updates, ``name``, ``phone``, ``email``, ``address`` and ``opening_balance``.
+    An update needs a name and replaces all of these: names lose surrounding
+    white space, empty text becomes null and a missing balance 0. A party with a
+    document or a row in ``journal`` can't be deleted.
+
+    Returns ``results`` (seq, id, action, result), ``parties`` (the table that
+    results) and ``last_changes`` (the same rows with ``last_seq``).
+    """
+    blocked = deletion_check(t, side, journal).where(F.col("reason").isNotNull()).select(
+        F.col(side.party_id).alias("id"), F.col("reason").alias("_blocked")).distinct()
+    update = F.col("action") == F.lit(UPDATE)
+    c = changes.join(blocked, "id", "left").select(
+        "seq", "id", "action", F.when(update, F.when(blank("name"), F.lit("blank_name"))).otherwise(F.col("_blocked"))
+        .alias("fault"), strip_ws("name").alias(side.party_name),
+        *[F.when(F.col(f) != F.lit(""), F.col(f)).alias(f) for f in ("phone", "email", "address")],
+        F.coalesce("opening_balance", F.lit(0)).cast(MONEY).alias("opening_balance"))
+    decided, left, _ = apply_changes(side.parties(t), c, (side.party_name, "phone", "email", "address", "opening_balance"),
+                                     before_lookup=("blank_name",))
+    return {"results": decided.select("seq", "id", "action", "result"), "parties": left.drop("last_seq"),
+            "last_changes": left}
+
+
 def opening_stock_movements(products: DataFrame) -> DataFrame:
     """The opening-stock journal row product creation writes for each product with opening stock."""
     return products.filter(F.col("opening_stock") > 0).select(
@@ -76,7 +103,7 @@ def create_parties(t: Tables, side: Side, rows: DataFrame) -> dict[str, DataFram
     ``opening_balance``. Accepted rows get ids after the highest id in seq
     order and a code of the prefix and the id padded to four digits.
     """
-    from ..functions.values import blank, padded_number
+    from ..functions.values import padded_number
     from .journals import number_after
 
     prefix = "CUST-" if side.name == "sales" else "SUP-"
@@ -104,7 +131,7 @@ def create_products(t: Tables, rows: DataFrame) -> dict[str, DataFrame]:
     stock is the given ``current_stock``, else ``opening_stock``. A non-empty
     sku already used, or used by an earlier row of the batch, is rejected.
     """
-    from ..functions.values import blank, padded_number
+    from ..functions.values import padded_number
     from .journals import append_movements, number_after
 
     used = t.products.filter(F.col("sku").isNotNull() & (F.col("sku") != "")).select("sku").distinct() \
@@ -153,8 +180,6 @@ def update_products(t: Tables, changes: DataFrame, deactivate: DataFrame | None
     omitted unit ``pcs`` and empty text null; ``opening_stock`` is kept. ``deactivate`` (``seq``, ``id``)
     marks products inactive; an unknown id is rejected.
     """
-    from ..functions.values import blank
-
     known = t.products.select("id").withColumn("_known", F.lit(True))
     c = changes.join(known, "id", "left")
     c = c.withColumn("result", F.when(blank("title"), F.lit("blank_title"))
