@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import MONEY, json_integer, json_money, padded_number, round_money
 from ..functions.windows import row_numbers
-from ..sources.requests import ITEM_SCHEMA, elements, intake, usable
+from ..sources.requests import ITEM_SCHEMA, elements, requests_of, store_requests
 from ..sources.tables import Tables
 from ..session import checkpoint_dir, materialize
 from .admission import admit_in_order
@@ -25,7 +25,7 @@ INVOICE_TYPES = ("TAX", "NON_TAX")
 
 def invoice_requests(t: Tables) -> DataFrame:
     """Usable invoice requests (one per seq, JSON object body, kind exactly INVOICE)."""
-    return usable(intake(t.posting_requests), "INVOICE")
+    return requests_of(t, "INVOICE")
 
 
 def invoice_items(requests: DataFrame) -> DataFrame:
@@ -108,6 +108,7 @@ def admit_invoices(t: Tables, validation: DataFrame | None = None) -> DataFrame:
     Returns seq, accepted and short_product_id (the lowest product whose
     demand exceeded the stock left, null when accepted).
     """
+    store_requests(t)
     validation = validation if validation is not None else validate_invoice_requests(t)
     cands = validation.filter(F.col("reason").isNull()).select("seq")
     items = invoice_items(invoice_requests(t)).join(cands, "seq", "left_semi")
@@ -152,7 +153,7 @@ def post_invoices(t: Tables) -> dict[str, DataFrame]:
     from ..functions.values import json_date
     from ..sources.tables import SCHEMAS
 
-    checkpoint_dir(t.spark)
+    store_requests(t)
     reqs = invoice_requests(t)
     checked = validate_invoice_requests(t).transform(materialize)
     admitted = admit_invoices(t, checked)

@@ -29,19 +29,21 @@ def number_after(new: DataFrame, existing: DataFrame, order: list[str], name: st
             .drop("_id_base", "_k"))
 
 
-def append_movements(existing: DataFrame, products: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+def append_movements(existing: DataFrame, products: DataFrame, new: DataFrame,
+                     extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Number and balance new stock movements; return (movement rows, product stock after them).
 
     ``new`` has ``seq``, ``line_no``, ``product_id``, ``movement_type``,
     ``reference_type``, ``reference_id``, ``quantity_in``, ``quantity_out``,
-    ``remarks``, ``created_by`` and ``created_at``.
+    ``remarks``, ``created_by`` and ``created_at``. Movement rows keep its
+    ``extra`` columns. Balances are wider than single amounts.
     """
     delta = F.coalesce("quantity_in", F.lit(0)) - F.coalesce("quantity_out", F.lit(0))
     run = running_sums(new, ["product_id"], [F.col("seq"), F.col("line_no")], {"_moved": delta}, F.col("seq"))
     start = products.select(F.col("id").alias("product_id"), F.col("current_stock").alias("_start"))
     run = run.join(start, "product_id", "left") \
-        .withColumn("balance_after", (F.coalesce("_start", F.lit(0)) + F.col("_moved")).try_cast(MONEY))
-    rows = number_after(run, existing, ["seq", "line_no"]).select(*MOVEMENT_COLUMNS)
+        .withColumn("balance_after", (F.coalesce("_start", F.lit(0)) + F.col("_moved")).cast(BALANCE))
+    rows = number_after(run, existing, ["seq", "line_no"]).select(*MOVEMENT_COLUMNS, *extra)
     stock = (run.groupBy("product_id")
              .agg(F.max_by("balance_after", F.struct("seq", "line_no")).alias("current_stock")))
     return rows, stock
@@ -51,22 +53,23 @@ def apply_stock(products: DataFrame, stock: DataFrame) -> DataFrame:
     """Products with ``current_stock`` replaced where a new balance exists."""
     s = stock.select(F.col("product_id").alias("_pid"), F.col("current_stock").alias("_new"))
     out = products.join(s, products["id"] == s["_pid"], "left")
-    return out.withColumn("current_stock", F.coalesce("_new", "current_stock")).drop("_pid", "_new") \
+    return out.withColumn("current_stock", F.coalesce(F.col("_new").try_cast(MONEY), "current_stock")).drop("_pid", "_new") \
         .select(*products.columns)
 
 
-def append_ledger(existing: DataFrame, new: DataFrame, party: str) -> DataFrame:
+def append_ledger(existing: DataFrame, new: DataFrame, party: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Number and balance new journal rows of one side (``party`` is the party id column).
 
     ``new`` has ``seq``, ``line_no``, ``party``, the entry fields and ``debit``
     and ``credit``. The balance chains from the party's highest-id stored row.
+    The result keeps the ``extra`` columns of ``new``.
     """
     base = existing.groupBy(party).agg(F.max_by("balance", "id").alias("_party_base"))
     delta = F.coalesce("debit", F.lit(0)) - F.coalesce("credit", F.lit(0))
     run = running_sums(new, [party], [F.col("seq"), F.col("line_no")], {"_moved": delta}, F.col("seq"))
     run = run.join(base, party, "left") \
-        .withColumn("balance", (F.coalesce("_party_base", F.lit(0)) + F.col("_moved")).try_cast(MONEY))
-    return number_after(run, existing, ["seq", "line_no"]).select("id", party, *LEDGER_TAIL)
+        .withColumn("balance", (F.coalesce("_party_base", F.lit(0)) + F.col("_moved")).cast(BALANCE))
+    return number_after(run, existing, ["seq", "line_no"]).select("id", party, *LEDGER_TAIL, *extra)
 
 
 def audit_rows(events: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -92,10 +95,3 @@ def ledger_row(seq, party_col: str, party, entry_date, reference_type: str, refe
             debit.cast(MONEY).alias("debit"), credit.cast(MONEY).alias("credit"), remarks.alias("remarks"),
             created_by.cast("long").alias("created_by"), created_at.alias("created_at")]
 
-
-def zero_money() -> F.Column:
-    return F.lit(0).cast(MONEY)
-
-
-def as_balance(c) -> F.Column:
-    return c.cast(BALANCE)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.values import BALANCE
 from ..operators import expenses, payments, stockops
 from ..operators.sides import PURCHASES, SALES
 from ..sources.tables import load_tables
@@ -137,6 +138,49 @@ def post_request_batch(spark: SparkSession, root: str) -> DataFrame:
     return batch.post_batch(load_tables(spark, root))["results"]
 
 
+def posted_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The priced lines of every invoice, bill and return that the batch posts, in the order of their requests."""
+    from ..operators import batch
+    return batch.post_batch(load_tables(spark, root))["lines"]
+
+
+def posted_stock_journal(spark: SparkSession, root: str) -> DataFrame:
+    """The stock movements that the batch writes, each with the product's running stock."""
+    from ..operators import batch
+    return batch.post_batch(load_tables(spark, root))["movements"].select(
+        "id", "seq", "product_id", "movement_type", "reference_type", "reference_id", "quantity_in", "quantity_out",
+        "balance_after", "remarks")
+
+
+def posted_party_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The entries that the batch writes to both party ledgers, each with the party's running balance."""
+    from ..operators import batch
+    out = batch.post_batch(load_tables(spark, root))
+    return out["customer_ledger"].select(*_ledger_columns("customer")).unionByName(
+        out["supplier_ledger"].select(*_ledger_columns("supplier")))
+
+
+def _ledger_columns(ledger: str) -> list:
+    return ["seq", F.lit(ledger).alias("ledger"), F.col(f"{ledger}_id").alias("party_id"), "entry_date", "reference_type",
+            "reference_id", "debit", "credit", "balance"]
+
+
+def documents_after_posting(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice and bill as it stands after the batch; ``seq`` names the request that made a new one."""
+    from ..operators import batch
+    out = batch.post_batch(load_tables(spark, root))
+    made = out["results"].where(F.col("doc_id").isNotNull()).select("kind", F.col("doc_id").alias("document_id"), "seq")
+    sides = []
+    for name, key, side, kind in (("sales", "invoices", SALES, "INVOICE"), ("purchases", "bills", PURCHASES, "BILL")):
+        docs = out[key].select(F.lit(name).alias("side"), F.col("id").alias("document_id"), F.col(side.doc_no).alias("document_no"),
+                               F.col(side.party_id).alias("party_id"), "total_amount",
+                               F.col("paid_amount").cast(BALANCE).alias("paid_amount"),
+                               F.col("due_amount").cast(BALANCE).alias("due_amount"), "status")
+        sides.append(docs.join(made.where(F.col("kind") == F.lit(kind)).drop("kind"), "document_id", "left"))
+    return sides[0].unionByName(sides[1]).select("side", "document_id", "document_no", "party_id", "total_amount", "paid_amount",
+                                                 "due_amount", "status", "seq")
+
+
 def audit_events(spark: SparkSession, root: str) -> DataFrame:
     """The audit rows the batch posting writes, one per accepted posting event."""
     from ..operators import batch

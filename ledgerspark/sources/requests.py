@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.values import is_json_object
+from ..session import materialize
+from .tables import Tables
 
 KINDS = ("INVOICE", "BILL", "RECEIPT", "SUPPLIER_PAYMENT", "SALES_RETURN", "PURCHASE_RETURN", "INVOICE_CANCEL",
          "BILL_CANCEL", "ADJUSTMENT", "EXPENSE")
@@ -90,6 +92,18 @@ def usable(classified: DataFrame, kind: str) -> DataFrame:
     return classified.filter((F.col("status") == F.lit("ok")) & (F.col("kind") == F.lit(kind)))
 
 
+def store_requests(t: Tables) -> DataFrame:
+    """Parse the requests of ``t`` once, for jobs that read them several times, and return them classified."""
+    if t.parsed_requests is None:
+        t.parsed_requests = materialize(intake(t.posting_requests), "requests")
+    return t.parsed_requests
+
+
+def requests_of(t: Tables, kind: str) -> DataFrame:
+    """The usable requests of one kind in ``t``, stored or parsed when read."""
+    return usable(intake(t.posting_requests) if t.parsed_requests is None else t.parsed_requests, kind)
+
+
 def elements(df: DataFrame, field: str, schema: T.StructType) -> DataFrame:
     """One row per element of the JSON array in ``b.<field>``, with ``line_no`` from 1 in array order.
 

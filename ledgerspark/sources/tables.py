@@ -187,6 +187,8 @@ class Tables:
         self.root = root
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        #: The parsed requests, once a job has stored them.
+        self.parsed_requests: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -212,7 +214,10 @@ class Tables:
         """A new bundle with some tables swapped, for chaining postings."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, self.fmt, merged)
+        out = Tables(self.spark, self.root, self.fmt, merged)
+        if "posting_requests" not in frames:
+            out.parsed_requests = self.parsed_requests
+        return out
 
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
