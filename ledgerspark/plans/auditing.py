@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import checks
+from ..operators import checks, reconciliation
 from ..sources.tables import SCHEMAS, SNAPSHOT_TABLES, load_tables
 
 
@@ -150,3 +150,58 @@ SELECT id invoice_id, paid paid_amount, due due_amount, st status,
        paid IS NOT DISTINCT FROM paid_amount AND due IS NOT DISTINCT FROM due_amount
          AND st IS NOT DISTINCT FROM status matches
 FROM y"""
+
+
+def ledger_document_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.reconcile_ledgers(load_tables(spark, root))
+
+
+LEDGER_DOCUMENT_RECONCILIATION_SQL = """
+WITH due AS (
+       SELECT 'customer' ledger, 'SALE_INVOICE' rt, id, customer_id party, total_amount amount FROM sales_invoices
+       UNION ALL SELECT 'customer', 'SALES_INVOICE_CANCEL', id, customer_id, total_amount FROM sales_invoices
+                 WHERE status = 'CANCELLED'
+       UNION ALL SELECT 'customer', 'SALES_RETURN', id, customer_id, total_amount FROM sales_returns
+       UNION ALL SELECT 'customer', 'CUSTOMER_PAYMENT', id, customer_id, amount FROM payments
+                 WHERE payment_type = 'CUSTOMER_RECEIPT'
+       UNION ALL SELECT 'supplier', 'PURCHASE_BILL', id, supplier_id, total_amount FROM purchase_bills
+       UNION ALL SELECT 'supplier', 'PURCHASE_BILL_CANCEL', id, supplier_id, total_amount FROM purchase_bills
+                 WHERE status = 'CANCELLED'
+       UNION ALL SELECT 'supplier', 'SUPPLIER_PAYMENT', id, supplier_id, amount FROM payments
+                 WHERE payment_type = 'SUPPLIER_PAYMENT'),
+     entries AS (
+       SELECT 'customer' ledger, reference_type rt, reference_id id, customer_id party, debit, credit FROM customer_ledger
+       UNION ALL SELECT 'supplier', reference_type, reference_id, supplier_id, debit, credit FROM supplier_ledger),
+     stored AS (
+       SELECT ledger, rt, id, count(*) n, min(party) party,
+              sum(CASE WHEN rt IN ('SALE_INVOICE', 'PURCHASE_BILL') THEN debit ELSE credit END) amount
+       FROM entries GROUP BY ALL)
+SELECT ledger, rt reference_type, id reference_id, d.amount expected_amount, s.amount posted_amount,
+       CASE WHEN s.n IS NULL THEN 'missing' WHEN d.rt IS NULL THEN 'orphan' WHEN s.n > 1 THEN 'repeated'
+            WHEN d.party IS DISTINCT FROM s.party THEN 'other_party' WHEN d.amount <> s.amount THEN 'amount'
+            ELSE 'matched' END status
+FROM due d FULL JOIN stored s USING (ledger, rt, id)"""
+
+
+def stock_document_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.reconcile_stock(load_tables(spark, root))
+
+
+STOCK_DOCUMENT_RECONCILIATION_SQL = """
+WITH lines AS (
+       SELECT 'SALE_INVOICE' rt, invoice_id id, product_id, -quantity q FROM sales_invoice_items
+       UNION ALL SELECT 'SALES_INVOICE_CANCEL', invoice_id, product_id, quantity FROM sales_invoice_items
+                 WHERE invoice_id IN (SELECT id FROM sales_invoices WHERE status = 'CANCELLED')
+       UNION ALL SELECT 'PURCHASE_BILL', bill_id, product_id, quantity FROM purchase_bill_items
+       UNION ALL SELECT 'PURCHASE_BILL_CANCEL', bill_id, product_id, -quantity FROM purchase_bill_items
+                 WHERE bill_id IN (SELECT id FROM purchase_bills WHERE status = 'CANCELLED')
+       UNION ALL SELECT 'SALES_RETURN', id, i.product_id, i.quantity FROM (SELECT id, unnest(items) i FROM sales_returns)
+                 WHERE i.product_id IS NOT NULL AND i.quantity IS NOT NULL
+       UNION ALL SELECT 'OPENING_STOCK', id, id, opening_stock FROM products WHERE opening_stock > 0),
+     due AS (SELECT rt, id, product_id, sum(q) q FROM lines GROUP BY ALL),
+     moved AS (SELECT reference_type rt, reference_id id, product_id, sum(quantity_in - quantity_out) q
+               FROM stock_movements WHERE reference_type <> 'STOCK_ADJUSTMENT' GROUP BY ALL)
+SELECT rt reference_type, id reference_id, product_id, d.q expected_quantity, m.q moved_quantity,
+       CASE WHEN m.rt IS NULL THEN 'missing' WHEN d.rt IS NULL THEN 'orphan' WHEN d.q <> m.q THEN 'quantity'
+            ELSE 'matched' END status
+FROM due d FULL JOIN moved m USING (rt, id, product_id)"""

@@ -12,7 +12,8 @@ import os
 import duckdb
 
 TABLES = ("customers", "suppliers", "products", "sales_invoices", "sales_invoice_items", "purchase_bills",
-          "sales_returns", "payments", "customer_ledger", "stock_movements", "expenses", "posting_requests")
+          "purchase_bill_items", "sales_returns", "payments", "customer_ledger", "supplier_ledger", "stock_movements", "expenses",
+          "posting_requests")
 
 
 def data_dir(name: str) -> str:

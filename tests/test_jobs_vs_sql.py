@@ -64,6 +64,8 @@ CASES = [
     (auditing.current_stock_check, auditing.CURRENT_STOCK_CHECK_SQL),
     (auditing.stock_shortfall_replay, auditing.STOCK_SHORTFALL_REPLAY_SQL),
     (auditing.invoice_settlement_recompute, auditing.INVOICE_SETTLEMENT_RECOMPUTE_SQL),
+    (auditing.ledger_document_reconciliation, auditing.LEDGER_DOCUMENT_RECONCILIATION_SQL),
+    (auditing.stock_document_reconciliation, auditing.STOCK_DOCUMENT_RECONCILIATION_SQL),
 ]
 
 
