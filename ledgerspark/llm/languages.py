@@ -8,9 +8,9 @@ with their word, so the work on a word is done once and remembered.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ MEMORY_WORDS = 500_000
 
 UNDETERMINED = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:

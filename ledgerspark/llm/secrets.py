@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
 import zlib
+from collections.abc import Iterator
+from contextlib import suppress
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +31,18 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+# Escapes of escapes, as in %252541, count as one, however many levels there are.
+_ESCAPES = (re.compile(r"%(?:25)*([0-9A-Fa-f]{2})"), re.compile(r"\\(?:u005[cC])*u([0-9A-Fa-f]{4})"),
+            re.compile(r"\\(?:x5[cC])*x([0-9A-Fa-f]{2})"))
+_ESCAPE = re.compile("|".join(f"(?:{p.pattern.replace('([', '(?:[')})+" for p in _ESCAPES))
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 
-#: Bytes that one compressed stretch may unfold to; what goes beyond is a decompression bomb, not a secret.
-UNFOLDED_BYTES = 16 << 20
+#: Size of the pieces in which an unfolded layer is scanned. Each ends at a character that no secret or encoded stretch holds.
+PIECE = 1 << 20
+_CUTS = "\n\r\t,;<>(){}[]|!?&*#"
+
+#: Characters without such an end that are held together; a longer run is scanned, but not unwrapped again.
+LONGEST_RUN = 32 << 20
 
 Span = tuple[int, int, int]
 
@@ -49,11 +60,9 @@ def _unescape(text: str) -> tuple[str, list[int], list[int]] | None:
     """The text without URL and Unicode escapes, and the start and end in ``text`` of each character; None without any."""
     parts, starts, ends, at = [], [], [], 0
     for m in _ESCAPE.finditer(text):
-        code = m[0]
-        if code[0] == "%" or code[1] == "x":
-            inner = binascii.unhexlify(re.sub(r"%|\\x", "", code)).decode("utf-8", "replace")
-        else:
-            inner = b"".join(int(x, 16).to_bytes(2, "big") for x in code.split("\\u")[1:]).decode("utf-16-be", "replace")
+        kind = 0 if m[0][0] == "%" else 1 if m[0][1] == "u" else 2
+        data = binascii.unhexlify("".join(_ESCAPES[kind].findall(m[0])))
+        inner = data.decode("utf-16-be" if kind == 1 else "utf-8", "replace")
         parts += text[at:m.start()], inner
         starts += [*range(at, m.start()), *[m.start()] * len(inner)]
         ends += [*range(at + 1, m.start() + 1), *[m.end()] * len(inner)]
@@ -64,41 +73,67 @@ def _unescape(text: str) -> tuple[str, list[int], list[int]] | None:
     return "".join(parts), [*starts, *range(at, len(text))], [*ends, *range(at + 1, len(text) + 1)]
 
 
-def _unfold(code: str) -> str | None:
-    """Text inside a base64 stretch, compressed or not; None if there is none."""
+def _unzip(data: bytes) -> Iterator[bytes]:
+    """Unpacked pieces of gzip or zlib data, up to its end or the first damage."""
+    unzip = zlib.decompressobj(wbits=47)
+    with suppress(zlib.error):
+        while data and not unzip.eof:
+            yield unzip.decompress(data, PIECE)
+            data = unzip.unconsumed_tail
+
+
+def _unfold(code: str) -> Iterator[str]:
+    """Pieces of the text inside a base64 stretch, compressed or not; none if it holds no text."""
     code = code.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(code + "=" * (-len(code) % 4))
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            data = zlib.decompressobj(wbits=47).decompress(data, UNFOLDED_BYTES)
-        text = data.decode()
-    except (ValueError, zlib.error):
-        return None
-    return text if text.isprintable() or text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
+    except ValueError:
+        return
+    pieces, errors = iter([data]), "strict"
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        unpacked = _unzip(data)
+        if first := next(unpacked, b""):
+            data, pieces, errors = first, chain([first], unpacked), "replace"
+    wide = data[:2] in (b"\xff\xfe", b"\xfe\xff")
+    kind = "utf-16" if wide else "utf-16-le" if data[1:4:2] == b"\0\0" else "utf-16-be" if data[:3:2] == b"\0\0" else "utf-8"
+    decoder, held, size = codecs.getincrementaldecoder(kind)(errors), [], 0
+    try:
+        for piece in pieces:
+            text = decoder.decode(piece)
+            cut = max(map(text.rfind, _CUTS)) + 1 if len(text) >= PIECE // 4 else 0
+            if cut or size > LONGEST_RUN:
+                yield "".join([*held, text[:cut] or text])
+                held, size, text = [], 0, text[cut or -4096:]
+            held.append(text)
+            size += len(text)
+        yield "".join([*held, decoder.decode(b"", final=True)])
+    except UnicodeDecodeError:
+        return
 
 
 def _look(text: str) -> tuple[set[int], set[str]]:
-    """Kinds of secrets that one layer holds, and the layers right inside it."""
-    inner = {x for m in _BASE64.finditer(text) if (x := _unfold(m[0]))}
-    if ("%" in text or "\\" in text) and (plain := _unescape(text)):
-        inner.add(plain[0])
-    return {kind for _, kind, _ in scan(text)}, inner
+    """Kinds of secrets in a text and under its escapes, and the base64 stretches there."""
+    kinds, codes = set(), set()
+    while True:
+        kinds.update(kind for _, kind, _ in scan(text))
+        codes.update(m[0] for m in _BASE64.finditer(text))
+        if not ("%" in text or "\\" in text) or not (plain := _unescape(text)):
+            return kinds, codes
+        text = plain[0]
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets of the text itself, and those together with the ones of all inner layers."""
-    look = cache(_look)
-
     @cache
     def kinds(code: str) -> set[int]:
         """Kinds of secrets in all layers of a base64 stretch; a layer that holds itself is followed once."""
-        found, work = set(), [x for x in [_unfold(code)] if x]
-        seen = set(work)
-        while work:
-            here, inner = look(work.pop())
-            found |= here
-            work += inner - seen
-            seen |= inner
+        found, work, seen = set(), [code], {code}
+        while work and len(found) < len(KINDS):
+            for piece in _unfold(work.pop()):
+                here, codes = _look(piece)
+                found |= here
+                work += codes - seen
+                seen |= codes
         return found
 
     base = scan(text)
