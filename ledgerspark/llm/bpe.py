@@ -35,7 +35,7 @@ _PIECES = re.compile(f"[{_WHITE}]*+(?:[a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u
                      f"|[{_WHITE}]++")
 
 
-def _byte_names() -> list[str]:
+def byte_names() -> list[str]:
     """The character that stands for each byte in a byte-level vocabulary file."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     names = {b: chr(b) for b in plain}
@@ -78,7 +78,7 @@ class BytePairCodec:
                 model.get("dropout"), model.get("ignore_merges", False)) != (
                 None, "BPE", "ByteLevel", False, True, None, False):
             raise ValueError("only a plain byte-level BPE vocabulary is supported")
-        of_name = {c: b for b, c in enumerate(_byte_names())}
+        of_name = {c: b for b, c in enumerate(byte_names())}
         raw = {token: bytes(of_name[c] for c in token) for token in model["vocab"]}
         added = {x["content"]: x["id"] for x in spec["added_tokens"]}
         size = 1 + max(*model["vocab"].values(), *added.values(), 0)

@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from ledgerspark.llm.bpe import BytePairCodec, vocabulary_text
+from ledgerspark.llm.bpe import SPLIT, BytePairCodec, byte_names, vocabulary_text
 from ledgerspark.llm.texts import SLICE_ROWS, file_system, read_documents, workers_find_package
 from ledgerspark.session import checkpoint_dir
 
 #: Bytes of ids after which a frame ends; a longer document has a frame of its own.
 FRAME_BYTES = 256 << 10
 
+#: Distinct fragments whose ids a worker remembers.
+MEMORY_ENTRIES = 600_000
+
 #: Id that ends each document.
 END_ID = 0
 
@@ -99,16 +103,21 @@ class TokenFileReader:
 
 
 class LibraryEncoder(BytePairCodec):
-    """Ids from the ``tokenizers`` library, asked once for each distinct fragment between forced boundaries."""
+    """Ids from the ``tokenizers`` library, asked once for each distinct fragment between forced boundaries.
+
+    The library's model merges words whose bytes are written as the characters that its vocabulary uses.
+    """
 
     def __init__(self, vocabulary: str):
-        super().__init__(vocabulary)
-        self.library = Tokenizer.from_str(vocabulary)
-        self.library.no_truncation()
-        self.library.no_padding()
+        super().__init__(vocabulary, MEMORY_ENTRIES)
+        self.merge = Tokenizer.from_str(vocabulary).model.tokenize
+        self.names = dict(enumerate(byte_names()))
 
     def _piece(self, piece: str) -> bytes:
-        return np.array(self.library.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        plain = piece.isalpha() or (piece[0] == " " and piece[1:].isalpha())
+        ids = [token.id for word in ((piece,) if plain else SPLIT.findall(piece))
+               for token in self.merge(word.encode().decode("latin-1").translate(self.names))]
+        return pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
