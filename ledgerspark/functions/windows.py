@@ -18,11 +18,16 @@ without a single-partition window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_order_bucket"
 
+#: Parts of about equally many rows that quantiles cut the order values into.
+SEGMENTS = 16
+
 
 def default_buckets(df: DataFrame) -> int:
     """Order buckets per key: the session's shuffle parallelism, at least 8."""
@@ -31,18 +36,25 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def with_order_bucket(df: DataFrame, order_value: Column, buckets: int | None = None) -> DataFrame:
-    """Add ``_order_bucket``: equal-width ranges of a numeric, non-decreasing order value.
+    """Add ``_order_bucket``, which never decreases along a numeric order value.
 
-    The range comes from a one-row min/max aggregate joined back as a broadcast
-    (its size is one row, whatever the data), so the plan stays lazy.
+    Quantiles cut the values into segments of about equally many rows, and each
+    segment is divided evenly. Values far off, or ids from distant ranges, thus
+    don't push the rest into one bucket. The quantiles come from a one-row
+    aggregate joined back as a broadcast (its size is one row, whatever the
+    data), so the plan stays lazy.
     """
-    n = buckets or default_buckets(df)
-    v = "_order_value"
-    df = df.withColumn(v, order_value.cast("long"))
-    stats = df.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(n) + F.lit(1)
-    bucket = F.coalesce(F.floor((F.col(v) - F.col("_lo")) / width), F.lit(0)).cast("long")
-    return df.crossJoin(F.broadcast(stats)).withColumn(_B, bucket).drop("_lo", "_hi", v)
+    parts = -(-(buckets or default_buckets(df)) // SEGMENTS)
+    v = F.col("_order_value")
+    df = df.withColumn("_order_value", order_value.cast("long"))
+    edges = F.percentile_approx(v, [i / SEGMENTS for i in range(SEGMENTS + 1)], 1000)
+    stats = df.agg(edges.alias("_edges"))
+    segment = reduce(Column.__add__, [(v > F.col("_edges")[i]).cast("int") for i in range(1, SEGMENTS)])
+    low, high = F.get("_edges", F.col("_segment")).cast("double"), F.get("_edges", F.col("_segment") + 1).cast("double")
+    inside = F.floor((v - low) / ((high - low) / parts + 1))
+    bucket = F.col("_segment") * parts + F.greatest(F.lit(0), F.least(F.lit(parts - 1), inside))
+    return (df.crossJoin(F.broadcast(stats)).withColumn("_segment", segment)
+            .withColumn(_B, F.coalesce(bucket, F.lit(0)).cast("long")).drop("_edges", "_segment", "_order_value"))
 
 
 def _keys_b(keys: list[str]) -> list[str]:

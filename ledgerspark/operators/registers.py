@@ -41,19 +41,18 @@ def invoice_detail(t: Tables) -> DataFrame:
 
 
 def bill_detail(t: Tables) -> DataFrame:
-    """Printable bill lines. Bill lines are read from the stock journal's purchase movements."""
+    """Printable bill lines: header, supplier contact fields, product code and title, cost and tax, in line order."""
     bills = t.purchase_bills.select(F.col("id").alias("bill_id"), "bill_no", "bill_date", "status", "total_amount",
                                     "supplier_id")
     sup = t.suppliers.select(F.col("id").alias("supplier_id"), "supplier_name", "supplier_code", "phone", "address")
     prods = t.products.select(F.col("id").alias("product_id"), "product_code", "title")
-    lines = (t.stock_movements.filter(F.col("reference_type") == F.lit("PURCHASE_BILL"))
-             .select(F.col("id").alias("movement_id"), F.col("reference_id").alias("bill_id"), "product_id",
-                     F.col("quantity_in").alias("quantity")))
+    lines = t.purchase_bill_items.select(F.col("id").alias("line_id"), "bill_id", "product_id", "quantity", "unit_cost",
+                                         "tax_percent", "tax_amount", "line_total")
+    lines = row_numbers(lines, ["bill_id"], [F.col("line_id")], "line_no", F.col("line_id"))
     lines = lines.join(bills, "bill_id").join(sup, "supplier_id").join(prods, "product_id", "left")
-    lines = row_numbers(lines, ["bill_id"], [F.col("movement_id")], "line_no", F.col("movement_id"))
-    return lines.select("bill_id", "bill_no", "bill_date", "status", "total_amount", "supplier_name",
-                        "supplier_code", "phone", "address", "line_no", "movement_id", "product_id", "product_code",
-                        "title", "quantity")
+    return lines.select("bill_id", "bill_no", "bill_date", "status", "total_amount", "supplier_name", "supplier_code",
+                        "phone", "address", "line_no", "line_id", "product_code", "title", "quantity", "unit_cost",
+                        "tax_percent", "tax_amount", "line_total")
 
 
 def expense_register(t: Tables) -> DataFrame:

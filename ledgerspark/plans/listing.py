@@ -124,6 +124,14 @@ def bill_detail(spark: SparkSession, root: str) -> DataFrame:
     return registers.bill_detail(load_tables(spark, root))
 
 
+BILL_DETAIL_SQL = """
+SELECT b.id bill_id, b.bill_no, b.bill_date, b.status, b.total_amount, s.supplier_name, s.supplier_code, s.phone, s.address,
+       row_number() OVER (PARTITION BY i.bill_id ORDER BY i.id) line_no, i.id line_id, p.product_code, p.title, i.quantity,
+       i.unit_cost, i.tax_percent, i.tax_amount, i.line_total
+FROM purchase_bill_items i JOIN purchase_bills b ON b.id = i.bill_id JOIN suppliers s ON s.id = b.supplier_id
+LEFT JOIN products p ON p.id = i.product_id"""
+
+
 def expense_register(spark: SparkSession, root: str) -> DataFrame:
     return registers.expense_register(load_tables(spark, root))
 

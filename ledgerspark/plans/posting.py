@@ -188,10 +188,13 @@ def audit_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_trail(spark: SparkSession, root: str, limit: int = 500, users: DataFrame | None = None) -> DataFrame:
-    """The newest audit rows with the acting user's name (null when no user table is given)."""
+    """The newest rows of the audit log, stored ones and those of the batch, with the acting user's name.
+
+    Ids follow the order of posting. Names are null when no user table is given.
+    """
     from ..operators import batch
-    audit = batch.post_batch(load_tables(spark, root))["audit"]
-    top = audit.orderBy(F.col("created_at").desc(), F.col("id").desc()).limit(limit)
+    t = load_tables(spark, root)
+    top = t.audit_logs.unionByName(batch.post_batch(t)["audit"]).orderBy(F.col("id").desc()).limit(limit)
     if users is None:
         return top.withColumn("username", F.lit(None).cast("string")).withColumn("full_name",
                                                                                  F.lit(None).cast("string"))

@@ -42,6 +42,7 @@ CASES = [
     (listing.invoice_register, listing.INVOICE_REGISTER_SQL),
     (listing.bill_register, listing.BILL_REGISTER_SQL),
     (listing.invoice_detail, listing.INVOICE_DETAIL_SQL),
+    (listing.bill_detail, listing.BILL_DETAIL_SQL),
     (listing.expense_register, listing.EXPENSE_REGISTER_SQL),
     (listing.payment_register, listing.PAYMENT_REGISTER_SQL),
     (listing.invoice_payment_history, listing.INVOICE_PAYMENT_HISTORY_SQL),
