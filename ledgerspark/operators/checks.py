@@ -8,7 +8,9 @@ stock journal).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import BALANCE, MONEY
@@ -32,71 +34,72 @@ FOREIGN_KEYS = (("sales_invoices", "customer_id", "customers"),
                 ("stock_movements", "product_id", "products"))
 
 
-def _viol(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("id").cast("long"))
-
-
-def _ids(t: Tables, table: str) -> DataFrame:
-    return getattr(t, table).select(F.col("id").alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-
-
-def _dangling(df: DataFrame, col: str, ref_ids: DataFrame) -> DataFrame:
-    cand = df.filter(F.col(col).isNotNull())
-    return cand.join(ref_ids, cand[col] == ref_ids["_ref"], "left_anti")
+KEY, REFERENCE, ROW = "key", "reference", "row"
+
+
+def _row_checks() -> dict[str, Column]:
+    """What no single row of a table may show."""
+    status = ~F.col("status").isin(*STATUSES)
+    return {
+        "sales_invoice_items": (F.col("quantity") <= 0) | (F.col("unit_price") < 0),
+        "sales_returns": F.exists("items", lambda i: (i["quantity"] <= 0) | (i["unit_price"] < 0)),
+        "payments": (F.col("amount") <= 0) | F.exists("allocations", lambda a: a["allocated_amount"] <= 0),
+        "expenses": F.col("amount") <= 0,
+        "sales_invoices": status | ~F.col("invoice_type").isin(*INVOICE_TYPES),
+        "purchase_bills": status}
+
+
+def _facts(t: Tables, table: str, with_rows: bool) -> DataFrame:
+    """The keys that each row of a table has and the references it makes, one row each.
+
+    ``place`` names the column a key stands in and ``value`` is its text. With
+    ``with_rows``, rules that a row breaks on its own are added as role ``row``.
+    """
+    def fact(rule: str, role: str, place, value: Column) -> Column:
+        place = F.lit(place) if isinstance(place, str) else place
+        return F.struct(F.lit(rule).alias("rule"), F.lit(role).alias("role"), place.alias("place"),
+                        value.cast("string").alias("value"))
+
+    facts = [fact("primary_key", KEY, f"{table}.id", F.col("id"))]
+    if table in UNIQUE_CODES:
+        facts.append(fact("unique", KEY, f"{table}.code", F.col(UNIQUE_CODES[table])))
+    if table == "products":
+        facts.append(fact("sku_unique", KEY, "products.sku", F.when(F.col("sku") != F.lit(""), F.col("sku"))))
+    facts += [fact("foreign_key", REFERENCE, f"{ref}.id", F.col(col)) for name, col, ref in FOREIGN_KEYS if name == table]
+    if with_rows:
+        # The id spreads these rows over the tasks of the join that they pass through.
+        own = F.coalesce(F.col("id").cast("string"), F.lit(""))
+        required = reduce(Column.__or__, [F.col(f.name).isNull() for f in SCHEMAS[table].fields if not f.nullable])
+        rules = {"primary_key": F.col("id").isNull(), "not_null": required, "check": _row_checks().get(table, F.lit(False))}
+        facts += [fact(rule, ROW, "", F.when(broken, own)) for rule, broken in rules.items()]
+    found = F.array(*facts)
+    if table == "sales_returns":
+        found = F.concat(found, F.coalesce(F.transform("items", lambda i: fact(
+            "foreign_key", REFERENCE, "products.id", i["product_id"])), F.array()))
+    elif table == "payments":
+        place = F.when(F.col("payment_type") == F.lit("CUSTOMER_RECEIPT"), F.lit("sales_invoices.id")) \
+            .when(F.col("payment_type") == F.lit("SUPPLIER_PAYMENT"), F.lit("purchase_bills.id"))
+        found = F.concat(found, F.coalesce(F.transform("allocations", lambda a: fact(
+            "foreign_key", REFERENCE, place, F.when(place.isNotNull(), a["document_id"]))), F.array()))
+    return getattr(t, table).select(F.lit(table).alias("table_name"), F.col("id").cast("long").alias("id"),
+                                    F.explode(F.filter(found, lambda f: f["value"].isNotNull())).alias("f")).select(
+        "table_name", "id", "f.*")
 
 
 def constraint_violations(t: Tables) -> DataFrame:
-    """Every row breaking a key, required-column, uniqueness, check or reference rule."""
-    parts = []
-    for table in SNAPSHOT_TABLES:
-        df = getattr(t, table)
-        dup = df.groupBy("id").count().filter(F.col("count") > 1).select("id")
-        parts.append(_viol(df.filter(F.col("id").isNull()), table, "primary_key"))
-        parts.append(_viol(df.join(dup, "id", "left_semi"), table, "primary_key"))
-        required = [f.name for f in SCHEMAS[table].fields if not f.nullable]
-        any_null = F.lit(False)
-        for c in required:
-            any_null = any_null | F.col(c).isNull()
-        parts.append(_viol(df.filter(any_null), table, "not_null"))
-        code = UNIQUE_CODES.get(table)
-        if code:
-            dups = df.filter(F.col(code).isNotNull()).groupBy(code).count().filter(F.col("count") > 1).select(code)
-            parts.append(_viol(df.join(dups, code, "left_semi"), table, "unique"))
-    prods = t.products
-    skus = prods.filter(F.col("sku").isNotNull() & (F.col("sku") != F.lit(""))) \
-        .groupBy("sku").count().filter(F.col("count") > 1).select("sku")
-    parts.append(_viol(prods.join(skus, "sku", "left_semi"), "products", "sku_unique"))
-
-    items = t.sales_invoice_items
-    parts.append(_viol(items.filter((F.col("quantity") <= 0) | (F.col("unit_price") < 0)),
-                       "sales_invoice_items", "check"))
-    sret = t.sales_returns
-    parts.append(_viol(sret.filter(F.exists("items", lambda i: i["quantity"] <= 0)), "sales_returns", "check"))
-    pay = t.payments
-    parts.append(_viol(pay.filter((F.col("amount") <= 0) |
-                                  F.exists("allocations", lambda a: a["allocated_amount"] <= 0)),
-                       "payments", "check"))
-    parts.append(_viol(t.expenses.filter(F.col("amount") <= 0), "expenses", "check"))
-    for table in ("sales_invoices", "purchase_bills"):
-        df = getattr(t, table)
-        bad = ~F.col("status").isin(*STATUSES)
-        if table == "sales_invoices":
-            bad = bad | ~F.col("invoice_type").isin(*INVOICE_TYPES)
-        parts.append(_viol(df.filter(bad), table, "check"))
-
-    ref_cache: dict[str, DataFrame] = {}
-    for table, col, ref in FOREIGN_KEYS:
-        ref_ids = ref_cache.setdefault(ref, _ids(t, ref))
-        parts.append(_viol(_dangling(getattr(t, table), col, ref_ids), table, "foreign_key"))
-    ret_items = sret.select("id", F.explode("items").alias("i")).select("id", F.col("i.product_id").alias("pid"))
-    parts.append(_viol(_dangling(ret_items, "pid", ref_cache["products"]), "sales_returns", "foreign_key"))
-    allocs = pay.select("id", "payment_type", F.explode("allocations").alias("a")) \
-        .select("id", "payment_type", F.col("a.document_id").alias("doc"))
-    for ptype, ref in (("CUSTOMER_RECEIPT", "sales_invoices"), ("SUPPLIER_PAYMENT", "purchase_bills")):
-        ref_ids = ref_cache.setdefault(ref, _ids(t, ref))
-        parts.append(_viol(_dangling(allocs.filter(F.col("payment_type") == F.lit(ptype)), "doc", ref_ids),
-                           "payments", "foreign_key"))
-    return union_all(parts).distinct()
+    """Every row breaking a key, required-column, uniqueness, check or reference rule.
+
+    Keys and references of all tables are counted in one grouping, combined
+    before the shuffle. A value that stands once as a key is in order; the few
+    others are looked up in a second pass, which names the rows. So each table
+    is read twice, however many rules there are.
+    """
+    facts = union_all([_facts(t, table, False) for table in SNAPSHOT_TABLES])
+    wrong = facts.groupBy("place", "value").agg(F.count(F.when(F.col("role") == KEY, 1)).alias("_keys")).where("_keys != 1")
+    facts = union_all([_facts(t, table, True) for table in SNAPSHOT_TABLES]).join(wrong, ["place", "value"], "left")
+    broken = ((F.col("role") == ROW) | ((F.col("role") == KEY) & (F.col("_keys") > 1))
+              | ((F.col("role") == REFERENCE) & (F.col("_keys") == 0)))
+    return facts.where(broken).select("table_name", "rule", "id").distinct()
 
 
 def invoice_totals_check(t: Tables) -> DataFrame:

@@ -29,7 +29,7 @@ def _constraint_sql() -> str:
     parts.append("SELECT 'sales_invoice_items', 'check', id FROM sales_invoice_items "
                  "WHERE quantity <= 0 OR unit_price < 0")
     parts.append("SELECT 'sales_returns', 'check', id FROM sales_returns "
-                 "WHERE list_bool_or([i.quantity <= 0 FOR i IN items])")
+                 "WHERE list_bool_or([i.quantity <= 0 OR i.unit_price < 0 FOR i IN items])")
     parts.append("SELECT 'payments', 'check', id FROM payments "
                  "WHERE amount <= 0 OR list_bool_or([a.allocated_amount <= 0 FOR a IN allocations])")
     parts.append("SELECT 'expenses', 'check', id FROM expenses WHERE amount <= 0")
