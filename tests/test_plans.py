@@ -1,9 +1,12 @@
 """Plan checks: no Python UDFs, filters reach the Parquet scan, scans read only the columns used."""
 
+import datetime
+
 import pytest
 
 from comparison import data_dir
 from ledgerspark.plans import auditing, listing, reporting
+from ledgerspark.sources.requests import intake
 
 
 def plan_of(df) -> str:
@@ -27,3 +30,10 @@ def test_scans_read_only_needed_columns(spark):
     plan = plan_of(reporting.aging_summary_customers(spark, data_dir("sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "sales_invoices" in line][0]
     assert "notes" not in scan and "created_at" not in scan
+
+
+def test_intake_parses_each_body_a_few_times(spark):
+    rows = [(1, "EXPENSE", 1, datetime.datetime(2024, 5, 1), '{"amount": 5}')]
+    requests = spark.createDataFrame(rows, "seq long, kind string, user_id long, posted_at timestamp_ntz, body string")
+    plan = intake(requests)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("from_json(") <= 8

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.windows import running_sums, with_order_bucket
+from ledgerspark.functions.windows import order_edges, running_sums, with_order_bucket
 
 
 def test_far_off_values_do_not_fill_one_bucket(spark):
@@ -22,3 +22,15 @@ def test_running_sums_of_few_and_equal_rows(spark):
     got = running_sums(df, ["k"], [F.col("o"), F.col("id")], {"s": F.col("id")}, F.col("o")).collect()
     assert {r["id"]: r["s"] for r in got} == {1: 1, 2: 3, 3: 6, 4: 4}
     assert running_sums(df.where("false"), ["k"], [F.col("id")], {"s": F.col("id")}, F.col("id")).collect() == []
+
+
+def test_given_edges_change_no_sums(spark):
+    df = spark.createDataFrame([(i % 3, i * i - 50, i) for i in range(60)] + [(0, None, 60)], "k int, o long, id long")
+    found = order_edges(df, F.col("o"))
+    assert len(found) == 17 and found == sorted(found) and order_edges(df.where("false"), F.col("o")) == [0] * 17
+
+    def sums(edges):
+        out = running_sums(df, ["k"], [F.col("o"), F.col("id")], {"s": F.col("id")}, F.col("o"), edges=edges)
+        return sorted(out.select("id", "s").collect())
+
+    assert sums(found) == sums([0] * 17) == sums([-5] * 9 + [900] * 8) == sums(None)
