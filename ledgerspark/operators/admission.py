@@ -23,7 +23,11 @@ certain. The earliest undecided request has no undecided predecessors, so
 ``lo == hi`` there and every round decides at least one request. What a round
 settles is added to the ``base`` of later open rows in the next one and then
 leaves the working set, so a round reads and writes only requests that were open
-a round before. Once few of these are left, one task takes them one by one. Each round
+a round before. On contested products the bounds may settle only a few requests
+a round, so from the second round on one task first takes a bounded number of the
+earliest rows one by one: all before them is settled, so their balances are exact.
+The number of rounds thus grows with the open rows at most, never with the length
+of a chain of requests that wait for each other. Each round
 is written to the session's shared checkpoint folder, so the lineage
 stays short and a lost executor only repeats one round.
 """
@@ -48,7 +52,7 @@ from ..sources.tables import union_all
 ACCEPTED, REJECTED, UNDECIDED = "A", "R", "U"
 
 #: Rows of the working set, after a first round, that one task settles one by one. Any value gives the same result.
-LAST_ROWS = 20_000
+LAST_ROWS = 100_000
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +113,11 @@ def admit_in_order(deltas: DataFrame, opening: DataFrame,
         if round_no > 1 and rows <= LAST_ROWS:
             decided.append(materialize(_one_by_one(work), "admission"))
             break
+        if round_no > 1 and LAST_ROWS:
+            first = materialize(_one_by_one(_earliest(work, rows)), "admission")
+            decided.append(first)
+            work = work.join(first.withColumnRenamed("state", "_now"), "seq", "left") \
+                .withColumn("state", F.coalesce("_now", "state")).drop("_now")
         work = materialize(_one_round(work, parents is not None, edges), "admission")
         decided.append(work.where(settled).select("seq", "state"))
 
@@ -143,8 +152,15 @@ def _one_round(work: DataFrame, with_parents: bool, edges: list[int]) -> DataFra
     return run.select("seq", "resource", "delta", "guarded", "base", "waits_for", state.alias("state"))
 
 
+def _earliest(work: DataFrame, rows: int) -> DataFrame:
+    """About the first ``LAST_ROWS`` of the ``rows`` rows of ``work`` in ``seq`` order, with all rows of their requests."""
+    share = LAST_ROWS / rows
+    last = work.agg(F.percentile_approx("seq", share, int(10 / share) + 1000)).first()[0]
+    return work.where(F.col("seq") <= last)
+
+
 def _one_by_one(work: DataFrame) -> DataFrame:
-    """Settle the undecided requests of a small ``work`` in ``seq`` order: ``seq`` and ``state``."""
+    """Settle the undecided requests of a small ``work``, with nothing open before it, in ``seq`` order: ``seq`` and ``state``."""
     line = F.struct("resource", "delta", "guarded", "base")
     requests = work.groupBy("seq").agg(F.first("state").alias("state"), F.first("waits_for").alias("waits_for"),
                                        F.collect_list(line).alias("lines"))

@@ -25,7 +25,7 @@ def one_by_one(requests, opening, parents):
     return {k: (accepted[k[0]], before) for k, before in seen.items()}
 
 
-@pytest.mark.parametrize("last_rows, with_parents", [(0, True), (20_000, False)])
+@pytest.mark.parametrize("last_rows, with_parents", [(0, True), (20_000, False), (9, True)])
 def test_equals_one_by_one(spark, monkeypatch, last_rows, with_parents):
     monkeypatch.setattr(admission, "LAST_ROWS", last_rows)
     rng = random.Random(last_rows + with_parents)
@@ -42,3 +42,16 @@ def test_equals_one_by_one(spark, monkeypatch, last_rows, with_parents):
            for r in admission.admit_in_order(deltas, start, links).collect()}
     want = one_by_one(requests, opening, parents)
     assert got == want and {a for a, _ in want.values()} == {True, False}
+
+
+def test_rounds_do_not_follow_a_chain_of_requests(spark, monkeypatch):
+    """Each request takes what only the one before it brings, so the bounds settle one request a round."""
+    written = []
+    monkeypatch.setattr(admission, "LAST_ROWS", 60)
+    monkeypatch.setattr(admission, "materialize", lambda df, label, keep=admission.materialize: written.append(label) or keep(df, label))
+    deltas = spark.createDataFrame([row for s in range(120) for row in ((s, s, Decimal(-1), True), (s, s + 1, Decimal(1), False))],
+                                   "seq long, resource long, delta decimal(12,2), guarded boolean")
+    start = spark.createDataFrame([(0, Decimal(1))], "resource long, balance decimal(12,2)")
+    got = admission.admit_in_order(deltas, start).collect()
+    assert len(got) == 240 and all(r["accepted"] for r in got)
+    assert len(written) < 15
