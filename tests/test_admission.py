@@ -55,3 +55,16 @@ def test_rounds_do_not_follow_a_chain_of_requests(spark, monkeypatch):
     got = admission.admit_in_order(deltas, start).collect()
     assert len(got) == 240 and all(r["accepted"] for r in got)
     assert len(written) < 15
+
+
+def test_no_rounds_for_what_cannot_run_short(spark, monkeypatch):
+    """One product is short and the other covers all its draws, so only the two requests on the short one are open."""
+    monkeypatch.setattr(admission, "LAST_ROWS", 4)
+    monkeypatch.setattr(admission, "_one_round", lambda *_: pytest.fail("a round on rows that cannot run short"))
+    deltas = spark.createDataFrame([(s, 1, Decimal(-1), True) for s in range(40)] + [(s, 2, Decimal(-1), True) for s in (7, 9)],
+                                   "seq long, resource long, delta decimal(12,2), guarded boolean")
+    start = spark.createDataFrame([(1, Decimal(40)), (2, Decimal(1))], "resource long, balance decimal(12,2)")
+    got = {(r["seq"], r["resource"]): (r["accepted"], r["balance_before"])
+           for r in admission.admit_in_order(deltas, start).collect()}
+    assert [k for k, (accepted, _) in got.items() if not accepted and k[1] == 2] == [(9, 2)]
+    assert got[8, 1] == (True, 32) and got[9, 1] == (False, 31) and got[39, 1] == (True, 2)
