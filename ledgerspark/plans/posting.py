@@ -169,7 +169,7 @@ def documents_after_posting(spark: SparkSession, root: str) -> DataFrame:
     """Every invoice and bill as it stands after the batch; ``seq`` names the request that made a new one."""
     from ..operators import batch
     out = batch.post_batch(load_tables(spark, root))
-    made = out["results"].where(F.col("doc_id").isNotNull()).select("kind", F.col("doc_id").alias("document_id"), "seq")
+    made = out["made"].select("kind", F.col("doc_id").alias("document_id"), "seq")
     sides = []
     for name, key, side, kind in (("sales", "invoices", SALES, "INVOICE"), ("purchases", "bills", PURCHASES, "BILL")):
         docs = out[key].select(F.lit(name).alias("side"), F.col("id").alias("document_id"), F.col(side.doc_no).alias("document_no"),
